@@ -74,20 +74,25 @@ def event_time_from_variant(raw: Column) -> Column:
             .when(json_type.isin(*_INTEGRAL_VARIANTS), from_epoch))
 
 
-def parse_sale(value: Column, fields: Sequence[str] = SALE_FIELDS) -> Column:
-    """A struct of the requested sale fields, typed, parsed from message bytes.
+def parse_json_sale(value: Column, fields: Sequence[str] = SALE_FIELDS) -> Column:
+    """The raw parsed JSON of a message: a struct of the requested keys.
 
     Pass only the fields a plan needs: ``from_json`` skips unrequested keys,
-    which is the column pruning a JSON payload allows.
+    which is the column pruning a JSON payload allows.  The timestamp is still
+    a VARIANT here; ``typed_fields`` turns it into an event time.
     """
-    parsed = F.from_json(message_text(value), _parse_schema(fields))
+    return F.from_json(message_text(value), _parse_schema(fields))
+
+
+def typed_fields(parsed: Column, fields: Sequence[str] = SALE_FIELDS) -> list[Column]:
+    """Typed sale columns read from a ``parse_json_sale`` struct."""
     cols = []
     for name in fields:
         col = parsed.getField(name)
         if name == "timestamp":
             col = event_time_from_variant(col)
         cols.append(col.alias(name))
-    return F.struct(*cols)
+    return cols
 
 
 def decode_sales(messages: DataFrame, fields: Sequence[str] = SALE_FIELDS,
@@ -96,11 +101,13 @@ def decode_sales(messages: DataFrame, fields: Sequence[str] = SALE_FIELDS,
     """Turn topic records into typed sales, one row per record.
 
     ``keep`` names record columns carried through (by default the record's
-    partition and offset); ``fields`` the sale fields to decode.
+    partition and offset); ``fields`` the sale fields to decode.  The JSON is
+    parsed once per record in its own projection and the typed fields are
+    read from it, so the parser never runs twice for one message.
     """
-    keep = [c for c in keep]
-    sale = parse_sale(F.col(value), fields).alias("_sale")
-    return messages.select(*keep, sale).select(*keep, *[F.col("_sale").getField(f).alias(f) for f in fields])
+    keep = list(keep)
+    parsed = messages.select(*keep, parse_json_sale(F.col(value), fields).alias("_sale"))
+    return parsed.select(*keep, *typed_fields(F.col("_sale"), fields))
 
 
 def encode_sale(cols: Sequence[Column] | None = None) -> Column:
