@@ -55,8 +55,9 @@ class TopicSpec:
         return TopicSpec("kafka", opts)
 
     @staticmethod
-    def files(path: str) -> "TopicSpec":
-        return TopicSpec("parquet", {}, path)
+    def files(path: str, pattern: str | None = None) -> "TopicSpec":
+        """A folder topic; ``pattern`` restricts it to matching file names."""
+        return TopicSpec("parquet", {"pathGlobFilter": pattern} if pattern else {}, path)
 
     @property
     def is_kafka(self) -> bool:
