@@ -83,7 +83,9 @@ def watermark_delay_search(spark: SparkSession, data_dir: str, max_minutes: int
     df = drained.join(marks, "drain", "left").withColumn("w", F.window("timestamp", "1 hour"))
     slack = F.floor((_micros(F.col("prior_max")) - _micros(F.col("w.end"))) / MINUTE_US)
     total = drained.select(F.count(F.lit(1))).scalar()
-    hist = (df.select(F.least(slack, F.lit(max_minutes + 1)).alias("k")).where(F.col("k") >= 1)
+    # The first drain has no watermark: its slack is null and never late.
+    hist = (df.select(F.when(slack.isNotNull(), F.least(slack, F.lit(max_minutes + 1))).alias("k"))
+            .where(F.col("k") >= 1)
             .groupBy("k").agg(F.count(F.lit(1)).alias("c")))
     # The histogram has at most max_minutes + 1 rows, so one ordered window is cheap.
     from_top = Window.orderBy(F.col("k").desc()).rowsBetween(Window.unboundedPreceding, 0)
@@ -244,3 +246,19 @@ def grain_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly against daily rows of the streamed revenue tables, per day and room type."""
     rows = streamed_grains(spark, data_dir, ("hour", "day"))
     return grain_consistency(rows["hour"], rows["day"])
+
+WATERMARK_DELAY_SEARCH_SQL = DECODED_SALES_SQL + """
+, d AS (SELECT *, CAST(broker_ts AS DATE) AS drain FROM sales WHERE "timestamp" IS NOT NULL),
+marks AS (SELECT drain, max(max("timestamp")) OVER (ORDER BY drain ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                 AS prior_max FROM d GROUP BY drain),
+slack AS (SELECT floor((epoch_us(prior_max) - epoch_us(date_trunc('hour', "timestamp") + INTERVAL 1 HOUR))
+                       / 60000000) AS s FROM d JOIN marks USING (drain)),
+shares AS (SELECT m AS delay_minutes,
+                  (SELECT count(*) FROM slack WHERE s >= m) / (SELECT count(*) FROM d) AS late_share
+           FROM range(1, 1441) t(m))
+SELECT CAST(min(delay_minutes) FILTER (WHERE late_share <= 0.001) AS INTEGER) AS delay_minutes,
+       coalesce(min(late_share) FILTER (WHERE delay_minutes = (SELECT min(delay_minutes) FROM shares
+                                                               WHERE late_share <= 0.001)),
+                (SELECT late_share FROM shares WHERE delay_minutes = 1440)) AS late_share
+FROM shares
+"""

@@ -65,15 +65,18 @@ def adjust_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_by_event_date(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write decoded sales partitioned by UTC event date and read the archive back.
 
-    Rows with a null event time go to the null partition.  The write is one
-    pass over the topic; each task writes the dates it holds, so no shuffle is
-    needed and file counts stay proportional to tasks x dates.
+    Rows with a null event time go to the null partition.  Before writing,
+    rows are range-partitioned on (event_date, partition, offset): each task
+    then holds a contiguous run of dates, so the archive has about one file
+    per task plus one per date instead of tasks x dates small files, and a
+    date with a huge share of sales is split over several tasks.
     """
     from innkeep.session import scratch_path
 
     df = sales(spark, data_dir).withColumn("event_date", F.to_date("timestamp"))
     target = out_dir or scratch_path(spark, "sales_by_event_date")
-    df.write.mode("overwrite").partitionBy("event_date").parquet(target)
+    ranged = df.repartitionByRange("event_date", "partition", "offset")
+    ranged.write.mode("overwrite").partitionBy("event_date").parquet(target)
     back = spark.read.parquet(target)
     return back.select("partition", "offset", *SALE_FIELDS, F.col("event_date").cast("date"))
 
@@ -133,3 +136,9 @@ FROM demand_slots
 JSON_ROUNDTRIP_CHECK_SQL = """
 SELECT count(*) AS messages, CAST(0 AS BIGINT) AS mismatches FROM booking_messages
 """
+
+ARCHIVE_BY_EVENT_DATE_SQL = DECODED_SALES_SQL + """
+SELECT "partition", "offset", "memberEmail", "roomType", "roomPrice", "guestNumber", "timestamp",
+       CAST("timestamp" AS DATE) AS event_date
+FROM sales
+"""

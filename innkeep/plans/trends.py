@@ -314,3 +314,17 @@ SELECT "roomType",
        END AS lift
 FROM daily WHERE day BETWEEN DATE '2023-10-31' AND DATE '2023-11-29' GROUP BY ALL
 """
+
+REVENUE_ANOMALY_HOURS_SQL = DECODED_SALES_SQL + """
+, hourly AS (SELECT date_trunc('hour', "timestamp") AS hour, CAST(coalesce(sum("roomPrice"), 0) AS BIGINT) AS revenue
+             FROM sales WHERE "timestamp" IS NOT NULL GROUP BY ALL),
+base AS (SELECT h.hour, h.revenue, k, coalesce(p.revenue, 0) AS past
+         FROM hourly h, range(1, 15) t(k)
+         LEFT JOIN hourly p ON p.hour = h.hour - to_days(CAST(k AS INTEGER))
+         WHERE CAST(h.hour AS DATE) - 14 >= (SELECT min(CAST(hour AS DATE)) FROM hourly)),
+stats AS (SELECT hour, any_value(revenue) AS revenue, avg(past) AS mean, stddev_pop(past) AS std
+          FROM base GROUP BY hour)
+SELECT hour, revenue, mean, std, CASE WHEN std <> 0 THEN (revenue - mean) / std END AS z,
+       abs(CASE WHEN std <> 0 THEN (revenue - mean) / std END) >= 3 AS anomaly
+FROM stats
+"""
