@@ -101,13 +101,19 @@ def decode_sales(messages: DataFrame, fields: Sequence[str] = SALE_FIELDS,
     """Turn topic records into typed sales, one row per record.
 
     ``keep`` names record columns carried through (by default the record's
-    partition and offset); ``fields`` the sale fields to decode.  The JSON is
-    parsed once per record in its own projection and the typed fields are
-    read from it, so the parser never runs twice for one message.
+    partition and offset); ``fields`` the sale fields to decode.
+
+    The JSON is parsed once per record, in its own projection.  The typed
+    fields are then produced by a one-row generator (``inline`` of a
+    one-element array): the optimizer cannot push a filter on a generated
+    column below the generator, so a later ``timestamp IS NOT NULL`` or
+    ``roomType = ...`` filter is applied to the parsed fields instead of
+    being rewritten into a second parse of the raw bytes.
     """
     keep = list(keep)
     parsed = messages.select(*keep, parse_json_sale(F.col(value), fields).alias("_sale"))
-    return parsed.select(*keep, *typed_fields(F.col("_sale"), fields))
+    typed = F.inline(F.array(F.struct(*typed_fields(F.col("_sale"), fields))))
+    return parsed.select(*keep, typed)
 
 
 def encode_sale(cols: Sequence[Column] | None = None) -> Column:

@@ -24,7 +24,7 @@ from innkeep.operators.windows import GRAIN_DURATIONS, windowed_sales
 from innkeep.functions.codec import decode_sales
 from innkeep.plans.common import DECODED_SALES_SQL, sales
 from innkeep.session import use_utc
-from innkeep.sources.tables import read_topic
+from innkeep.sources.tables import read_topic_for_decoding
 from innkeep.streaming.sinks import ParquetTable, key_match
 
 MINUTE_US = 60_000_000
@@ -34,7 +34,7 @@ GRAIN_KEYS = ("grain", "window_start", "roomType")
 def drained_sales(spark: SparkSession, data_dir: str, fields=("roomType", "roomPrice", "timestamp")) -> DataFrame:
     """Decoded sales with their record key, broker time and drain (UTC broker date)."""
     use_utc(spark)
-    records = (read_topic(spark, data_dir).withColumnRenamed("timestamp", "broker_ts")
+    records = (read_topic_for_decoding(spark, data_dir).withColumnRenamed("timestamp", "broker_ts")
                .withColumn("drain", F.to_date("broker_ts")))
     return decode_sales(records, fields, keep=("partition", "offset", "broker_ts", "drain"))
 

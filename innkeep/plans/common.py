@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 from innkeep.functions.codec import SALE_FIELDS, decode_sales
 from innkeep.functions.keys import member_key
 from innkeep.session import use_utc
-from innkeep.sources.tables import read_topic
+from innkeep.sources.tables import read_topic_for_decoding
 
 
 def sales(spark: SparkSession, data_dir: str, fields: Sequence[str] = SALE_FIELDS,
           keep: Iterable[str] = ("partition", "offset")) -> DataFrame:
     """Decoded sales of the topic in ``data_dir`` (UTC session)."""
     use_utc(spark)
-    return decode_sales(read_topic(spark, data_dir), fields=fields, keep=keep)
+    return decode_sales(read_topic_for_decoding(spark, data_dir), fields=fields, keep=keep)
 
 
 def keyed_sales(spark: SparkSession, data_dir: str, fields: Sequence[str] = SALE_FIELDS,
