@@ -133,6 +133,8 @@ GUEST_CHOICES = 4
 # Rows per chunk when expanding a slot; chunks are spread over tasks, so a
 # slot with a huge volume never expands inside one task.
 EXPAND_CHUNK = 10_000
+# Target number of synthesized rows per task.
+ROWS_PER_TASK = 200_000
 
 
 def seeded_pick(seed: int, epoch_s: Column, row: Column, field: str) -> Column:
@@ -161,7 +163,13 @@ def synthesize(demand: DataFrame, catalog: DataFrame, volume: str = "n", seed: i
     slots = demand.select("plan", "slot_ts", k.alias("k")).where(F.col("k") > 0)
     chunks = slots.select("plan", "slot_ts", "k", F.explode(F.sequence(
         F.lit(0).cast("bigint"), F.floor((F.col("k") - 1) / EXPAND_CHUNK).cast("bigint"))).alias("chunk"))
-    chunks = chunks.repartition(F.col("slot_ts"), F.col("chunk"))
+    # The chunk rows are tiny before expansion, so adaptive execution would
+    # merge them into one partition; an explicit count sized from the total
+    # volume (one small aggregate over the plan) keeps them spread.
+    spark = demand.sparkSession
+    total = slots.agg(F.sum("k")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, -(-total // ROWS_PER_TASK))
+    chunks = chunks.repartition(tasks, F.col("slot_ts"), F.col("chunk"))
     first = F.col("chunk") * EXPAND_CHUNK + 1
     last = F.least(F.col("k"), (F.col("chunk") + 1) * EXPAND_CHUNK)
     rows = chunks.select("plan", "slot_ts", F.explode(F.sequence(first, last)).alias("r"))
