@@ -165,19 +165,8 @@ def _dense_hours(counts: DataFrame, ts: str = "hour") -> DataFrame:
 FORECAST_FROM = "2023-12-15T00:00:00Z"
 
 
-def hourly_demand_forecast(spark: SparkSession, data_dir: str, forecast_from: str = FORECAST_FROM) -> DataFrame:
-    """Forecast hourly booking counts from calendar features and weekly lags.
-
-    y(h) is the number of sales in hour h.  Features: hour of day, weekday,
-    month, season and promotion flags, and y at 7, 14, 21 and 28 days before
-    (all at least a week old).  A linear model is trained on hours before
-    ``forecast_from`` and predicts every hour from there to the last sale's
-    hour; predictions are clipped at zero.
-    """
-    from pyspark.ml import Pipeline
-    from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-    from pyspark.ml.regression import LinearRegression
-
+def _forecast_series(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    """Hourly counts on a dense hour grid with calendar features and weekly lags."""
     df = _timed_sales(spark, data_dir, ("timestamp",))
     counts = df.groupBy(hour_of("timestamp").alias("hour")).agg(F.count(F.lit(1)).cast("double").alias("y"))
     grid = _dense_hours(counts).join(counts, "hour", "left").fillna(0.0, ["y"])
@@ -190,25 +179,78 @@ def hourly_demand_forecast(spark: SparkSession, data_dir: str, forecast_from: st
         lags.append(f"lag{d}")
     series = series.fillna(0.0, lags)
     ts = F.col("hour")
+    ordered = F.array_sort(F.array(*[F.col(c) for c in lags]))
     series = series.withColumns({
         "hod": F.hour(ts).cast("double"), "dow": calendar.utc_weekday(ts).cast("double"),
         "month": F.month(ts).cast("double"),
         "peak": (calendar.season(ts) == "peak").cast("double"),
         "promo": calendar.in_promotion(ts).cast("double"),
         "lag_mean": sum(F.col(c) for c in lags) / len(lags),
+        "lag_median": (ordered[1] + ordered[2]) / 2.0,
     })
-    start = F.lit(forecast_from).cast("timestamp")
-    pipeline = Pipeline(stages=[
-        OneHotEncoder(inputCols=["hod", "dow", "month"], outputCols=["hod_v", "dow_v", "month_v"],
-                      handleInvalid="keep"),
-        VectorAssembler(inputCols=["hod_v", "dow_v", "month_v", "peak", "promo", "lag_mean", *lags],
+    return series, lags
+
+
+def _boosted_trees(train: DataFrame, lags: list[str]):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import GBTRegressor
+
+    return Pipeline(stages=[
+        VectorAssembler(inputCols=["hod", "dow", "peak", "promo", "lag_mean", "lag_median", *lags],
                         outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="y", predictionCol="raw_pred",
-                         regParam=0.1, elasticNetParam=0.0),
-    ])
-    model = pipeline.fit(series.where(ts < start))
-    scored = model.transform(series.where(ts >= start))
-    return scored.select("hour", F.greatest(F.col("raw_pred"), F.lit(0.0)).alias("predicted"))
+        GBTRegressor(featuresCol="features", labelCol="y", predictionCol="model", lossType="absolute",
+                     maxIter=40, maxDepth=4, stepSize=0.1, seed=17),
+    ]).fit(train)
+
+
+def hourly_demand_forecast(spark: SparkSession, data_dir: str, forecast_from: str = FORECAST_FROM,
+                           validation_days: int = 28) -> DataFrame:
+    """Forecast hourly booking counts from calendar features and weekly lags.
+
+    y(h) is the number of sales in hour h.  Features: hour of day, weekday,
+    season and promotion flags, and y at 7, 14, 21 and 28 days before (all at
+    least a week old).  The month itself is left out: a month absent from
+    training (the forecast runs into a new year) would be placed by a tree
+    split next to an unrelated month.  Candidates are gradient-boosted trees with
+    absolute-error loss over all features, and the seasonal median, mean and
+    last value of the weekly lags.  Each is scored by mean absolute error on
+    the ``validation_days`` before ``forecast_from`` (the trees trained on
+    the hours before that window); the best one forecasts every hour from
+    ``forecast_from`` to the last sale's hour.  The trees are used as
+    validated, not refitted: boosting with absolute loss starts from a
+    squared-error tree, and a refit that adds a regime change (a busy season
+    ending) can land far from the validated fit.  Predictions are clipped
+    at zero.
+    """
+    series, lags = _forecast_series(spark, data_dir)
+    series = series.checkpoint()
+    ts = F.col("hour")
+    start = F.lit(forecast_from).cast("timestamp")
+    valid_from = start - F.expr(f"INTERVAL {validation_days} DAYS")
+    rules = {"lag_median": F.col("lag_median"), "lag_mean": F.col("lag_mean"), "lag7": F.col("lag7")}
+
+    early = series.where(ts < valid_from)
+    window = series.where((ts >= valid_from) & (ts < start))
+    scored = window
+    model = None
+    rules_now = rules
+    if early.limit(1).count():
+        model = _boosted_trees(early, lags)
+        scored = model.transform(window)
+        rules_now = {**rules, "model": F.col("model")}
+    errors = scored.agg(*[F.avg(F.abs(F.greatest(c, F.lit(0.0)) - F.col("y"))).alias(n)
+                          for n, c in rules_now.items()]).first().asDict()
+    best = min((e, n) for n, e in errors.items() if e is not None)[1] if any(
+        e is not None for e in errors.values()) else "lag_median"
+
+    ahead = series.where(ts >= start)
+    if best == "model":
+        ahead = model.transform(ahead)
+        prediction = F.col("model")
+    else:
+        prediction = rules[best]
+    return ahead.select("hour", F.greatest(prediction, F.lit(0.0)).alias("predicted"))
 
 
 def booking_volume_anomaly_model(spark: SparkSession, data_dir: str, z_limit: float = 3.0) -> DataFrame:
