@@ -37,6 +37,9 @@ _PARSE_TYPES = {
     "roomPrice": "INT",
     "guestNumber": "INT",
     "timestamp": "VARIANT",
+    # Optional keys some clients add; read only by the jobs that ask for them.
+    "channel": "STRING",
+    "couponCode": "STRING",
 }
 
 SALE_DDL = ("memberEmail STRING, roomType STRING, roomPrice INT, "

@@ -183,6 +183,9 @@ def merge_window_totals(spark: SparkSession, tables: dict, new_totals: DataFrame
     lineage to the table being overwritten; running the merge again finds
     every key 'kept'.
     """
+    from innkeep.session import checkpoint_root
+
+    checkpoint_root(spark)
     old = read_grains(spark, tables)
     new = new_totals.alias("n")
     if old is None:

@@ -223,6 +223,9 @@ def hourly_demand_forecast(spark: SparkSession, data_dir: str, forecast_from: st
     ending) can land far from the validated fit.  Predictions are clipped
     at zero.
     """
+    from innkeep.session import checkpoint_root
+
+    checkpoint_root(spark)
     series, lags = _forecast_series(spark, data_dir)
     series = series.checkpoint()
     ts = F.col("hour")
