@@ -20,10 +20,16 @@ from innkeep.session import scratch_path, use_utc
 from innkeep.sources.tables import read_batches, read_catalog, read_demand, read_send_log, read_topic
 
 
-def sends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The send log with one row per send id (shipped repeats are identical)."""
+def sends(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
+    """The send log with one row per send id, keeping ``send_id`` and ``cols``.
+
+    Shipped repeats of a send are identical rows, so a ``distinct`` over the
+    needed columns collapses them: it prunes the scan to those columns and
+    runs as a hash aggregate (a per-key ``first`` of the binary value would
+    need a sort-based aggregate over the whole log).
+    """
     use_utc(spark)
-    return read_send_log(spark, data_dir).dropDuplicates(["send_id"])
+    return read_send_log(spark, data_dir).select("send_id", *cols).distinct()
 
 
 def _ms_between(start: str, end: str) -> Column:
@@ -36,7 +42,7 @@ def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Per distinct value: s sends and l landings give min(s, l) successes and
     s - min(s, l) failures; landed values never sent are ignored.
     """
-    sent = sends(spark, data_dir).groupBy("value").agg(F.count(F.lit(1)).alias("s"))
+    sent = sends(spark, data_dir, "value").groupBy("value").agg(F.count(F.lit(1)).alias("s"))
     landed = (read_topic(spark, data_dir).where(F.col("value").isNotNull())
               .groupBy("value").agg(F.count(F.lit(1)).alias("l")))
     both = sent.join(landed, "value", "left").withColumn("ok", F.least("s", F.coalesce("l", F.lit(0))))
@@ -47,7 +53,7 @@ def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failed_send_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed sends by error kind, whether the bytes landed anyway, and retries."""
-    log = sends(spark, data_dir)
+    log = sends(spark, data_dir, "acked_at", "error", "value")
     failed = log.where(F.col("acked_at").isNull())
     landed = read_topic(spark, data_dir).where(F.col("value").isNotNull()).select("value").distinct()
     acked = log.where(F.col("acked_at").isNotNull()).select("value").distinct()
@@ -60,7 +66,7 @@ def failed_send_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def send_latency_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    acked = sends(spark, data_dir).where(F.col("acked_at").isNotNull())
+    acked = sends(spark, data_dir, "sent_at", "acked_at").where(F.col("acked_at").isNotNull())
     latency = _ms_between("sent_at", "acked_at")
     return acked.groupBy(hour_of("sent_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("sends"), F.avg(latency).alias("mean_ms"), F.max(latency).alias("max_ms"))
@@ -69,7 +75,7 @@ def send_latency_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def send_latency_quantiles(spark: SparkSession, data_dir: str,
                            qs: tuple[float, ...] = (0.5, 0.95, 0.99)) -> DataFrame:
     """Approximate latency quantiles per producer (bounded summaries per task)."""
-    acked = sends(spark, data_dir).where(F.col("acked_at").isNotNull())
+    acked = sends(spark, data_dir, "batch_id", "sent_at", "acked_at").where(F.col("acked_at").isNotNull())
     batches = broadcast_if_small(read_batches(spark, data_dir).select("batch_id", "producer"))
     df = acked.join(batches, "batch_id").select("producer", _ms_between("sent_at", "acked_at").alias("ms"))
     per = df.groupBy("producer").agg(F.percentile_approx("ms", list(qs), 10000).alias("v"),
@@ -80,7 +86,7 @@ def send_latency_quantiles(spark: SparkSession, data_dir: str,
 
 
 def _batch_sends(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = sends(spark, data_dir)
+    log = sends(spark, data_dir, "batch_id", "acked_at", "value")
     return log.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("attempts"), F.count("acked_at").alias("acked"),
         F.count_if(F.col("acked_at").isNull()).alias("failed"),
