@@ -76,7 +76,8 @@ def archive_by_event_date(spark: SparkSession, data_dir: str, out_dir: str | Non
     df = sales(spark, data_dir).withColumn("event_date", F.to_date("timestamp"))
     target = out_dir or scratch_path(spark, "sales_by_event_date")
     ranged = df.repartitionByRange("event_date", "partition", "offset")
-    ranged.write.mode("overwrite").partitionBy("event_date").parquet(target)
+    # A caller's folder must not exist yet: nothing there is deleted.
+    ranged.write.mode("errorifexists").partitionBy("event_date").parquet(target)
     back = spark.read.parquet(target)
     return back.select("partition", "offset", *SALE_FIELDS, F.col("event_date").cast("date"))
 
