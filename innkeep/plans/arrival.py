@@ -32,11 +32,20 @@ GRAIN_KEYS = ("grain", "window_start", "roomType")
 
 
 def drained_sales(spark: SparkSession, data_dir: str, fields=("roomType", "roomPrice", "timestamp")) -> DataFrame:
-    """Decoded sales with their record key, broker time and drain (UTC broker date)."""
+    """Decoded sales with their record key, broker time and drain (UTC broker date).
+
+    The arrival jobs read this frame more than once (per-drain maxima, then
+    every sale against them), so it is decoded once and checkpointed to the
+    shared checkpoint folder: later passes read narrow typed columns instead
+    of parsing the JSON again, and the lineage is cut.
+    """
+    from innkeep.session import checkpoint_root
+
     use_utc(spark)
+    checkpoint_root(spark)
     records = (read_topic_for_decoding(spark, data_dir).withColumnRenamed("timestamp", "broker_ts")
                .withColumn("drain", F.to_date("broker_ts")))
-    return decode_sales(records, fields, keep=("partition", "offset", "broker_ts", "drain"))
+    return decode_sales(records, fields, keep=("partition", "offset", "broker_ts", "drain")).checkpoint()
 
 
 def drain_watermarks(drained: DataFrame, ts: str = "timestamp") -> DataFrame:

@@ -143,7 +143,8 @@ def heavy_hitter_members(spark: SparkSession, data_dir: str, share: float = 0.01
     """
     keyed = keyed_sales(spark, data_dir, ())
     counts = keyed.groupBy("member_key").agg(F.count(F.lit(1)).alias("n"))
-    total = keyed.select(F.count(F.lit(1))).scalar()
+    # The total comes from the per-key counts, so its subquery reuses their shuffle.
+    total = counts.select(F.sum("n")).scalar()
     return (counts.where(F.col("n") >= F.lit(share) * total)
             .select("member_key", F.col("n").cast("double").alias("est_sales")))
 
