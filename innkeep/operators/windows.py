@@ -43,3 +43,34 @@ def windowed_sales(sales: DataFrame, duration: str, keys: Sequence[str] = ("room
            .agg(F.sum(F.col(price).cast("bigint")).alias(out)))
     return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       *keys, out)
+
+
+GRAIN_MICROS = {"hour": 3_600_000_000, "day": 86_400_000_000, "week": 604_800_000_000}
+
+
+def window_start_micros(ts: str, width_us: int, offset_us: int = 0):
+    """Start of the epoch-aligned tumbling window of ``width_us`` holding ``ts``, in microseconds."""
+    us = F.unix_micros(F.col(ts))
+    return us - F.pmod(us - F.lit(offset_us), F.lit(width_us))
+
+
+def multi_grain_sales(sales: DataFrame, grains: Sequence[str] = ("hour", "day", "week"),
+                      keys: Sequence[str] = ("roomType",), ts: str = "timestamp",
+                      price: str = "roomPrice", out: str = "total_sales") -> DataFrame:
+    """Revenue per window of every grain in one pass over the sales.
+
+    Each sale becomes one row per grain (window bounds by integer arithmetic,
+    the same epoch alignment as ``window``), and one two-phase aggregation
+    sums them all: the input is read and decoded once, however many grains.
+    Returns ``grain, window_start, window_end, *keys, total_sales``.
+    """
+    per_grain = F.array(*[
+        F.struct(F.lit(g).alias("grain"), window_start_micros(ts, GRAIN_MICROS[g]).alias("start_us"),
+                 F.lit(GRAIN_MICROS[g]).alias("width_us"))
+        for g in grains])
+    rows = (sales.where(F.col(ts).isNotNull())
+            .select(*keys, F.col(price), F.inline(per_grain)))
+    agg = rows.groupBy("grain", "start_us", "width_us", *keys).agg(
+        F.sum(F.col(price).cast("bigint")).alias(out))
+    return agg.select("grain", F.timestamp_micros("start_us").alias("window_start"),
+                      F.timestamp_micros(F.col("start_us") + F.col("width_us")).alias("window_end"), *keys, out)

@@ -20,12 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from innkeep.operators.joins import broadcast_if_small
-from innkeep.operators.windows import GRAIN_DURATIONS, windowed_sales
+from innkeep.operators.windows import GRAIN_DURATIONS, multi_grain_sales
 from innkeep.functions.codec import decode_sales
 from innkeep.plans.common import DECODED_SALES_SQL, sales
 from innkeep.session import use_utc
 from innkeep.sources.tables import read_topic_for_decoding
-from innkeep.streaming.sinks import ParquetTable, key_match
+from innkeep.streaming.sinks import ParquetTable
 
 MINUTE_US = 60_000_000
 GRAIN_KEYS = ("grain", "window_start", "roomType")
@@ -143,21 +143,16 @@ def closed_window_replay(drained: DataFrame, grain: str, delay_us: int = MINUTE_
 
 
 def batch_revenue(drained_or_sales: DataFrame) -> DataFrame:
-    """Every window of every grain over the given sales, open windows included."""
-    df = drained_or_sales.where(F.col("timestamp").isNotNull())
-    parts = [windowed_sales(df, d).select(F.lit(g).alias("grain"), "*") for g, d in GRAIN_DURATIONS.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Every window of every grain over the given sales, open windows included (one pass)."""
+    return multi_grain_sales(drained_or_sales)
 
 
 def revenue_batch_backfill(spark: SparkSession, data_dir: str, tables: dict | None = None) -> DataFrame:
     """Recompute all grains from the whole topic and overwrite the revenue tables.
 
-    The topic is decoded once; the three grains are computed from that scan
-    and each table is overwritten with its grain's rows.  Returns the three
-    tables as written.
+    The topic is decoded once and all grains are summed in one aggregation;
+    that (small) result is checkpointed, and each table is overwritten with
+    its grain's rows from the checkpoint.  Returns the three tables as written.
     """
     from innkeep.session import scratch_path
     from innkeep.streaming.revenue import GRAIN_TABLES
@@ -165,9 +160,12 @@ def revenue_batch_backfill(spark: SparkSession, data_dir: str, tables: dict | No
     if tables is None:
         root = scratch_path(spark, "revenue_tables")
         tables = {g: ParquetTable(f"{root}/{name}") for g, name in GRAIN_TABLES.items()}
-    df = sales(spark, data_dir, ("roomType", "roomPrice", "timestamp"), keep=())
-    for grain, duration in GRAIN_DURATIONS.items():
-        tables[grain].overwrite(windowed_sales(df, duration))
+    from innkeep.session import checkpoint_root
+
+    checkpoint_root(spark)
+    totals = batch_revenue(sales(spark, data_dir, ("roomType", "roomPrice", "timestamp"), keep=())).checkpoint()
+    for grain in GRAIN_DURATIONS:
+        tables[grain].overwrite(totals.where(F.col("grain") == grain).drop("grain"))
     return read_grains(spark, tables)
 
 

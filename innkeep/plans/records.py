@@ -13,7 +13,7 @@ from innkeep.functions import calendar
 from innkeep.functions.codec import SALE_FIELDS, decode_sales, encode_sale, encode_sales
 from innkeep.plans.common import DECODED_SALES_SQL, sales
 from innkeep.session import use_utc
-from innkeep.sources.tables import read_demand, read_topic
+from innkeep.sources.tables import read_demand
 
 
 def decode_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,11 +82,6 @@ def archive_by_event_date(spark: SparkSession, data_dir: str, out_dir: str | Non
     return back.select("partition", "offset", *SALE_FIELDS, F.col("event_date").cast("date"))
 
 
-def raw_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
-    return read_topic(spark, data_dir)
-
-
 DECODE_SALES_SQL = DECODED_SALES_SQL + """
 SELECT "partition", "offset", "memberEmail", "roomType", "roomPrice", "guestNumber", "timestamp" FROM sales
 """

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innkeep.operators.windows import GRAIN_DURATIONS, MONDAY_WEEK_OFFSET, windowed_sales
+from innkeep.operators.windows import GRAIN_DURATIONS, MONDAY_WEEK_OFFSET, multi_grain_sales, windowed_sales
 from innkeep.plans.common import DECODED_SALES_SQL, day_of, revenue_sum, sales
 
 _WINDOW_FIELDS = ("roomType", "roomPrice", "timestamp")
@@ -44,19 +44,8 @@ def weekly_revenue_monday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def all_grains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hour, day and week revenue in one frame with a ``grain`` column.
-
-    The topic is decoded once and the three aggregates read it through a
-    union, so one scan feeds all grains.
-    """
-    df = sales(spark, data_dir, _WINDOW_FIELDS, keep=()).where(F.col("timestamp").isNotNull())
-    parts = []
-    for grain, duration in GRAIN_DURATIONS.items():
-        parts.append(windowed_sales(df, duration).select(F.lit(grain).alias("grain"), "*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Hour, day and week revenue in one frame with a ``grain`` column (one pass)."""
+    return multi_grain_sales(sales(spark, data_dir, _WINDOW_FIELDS, keep=()))
 
 
 def daily_revenue_kst(spark: SparkSession, data_dir: str) -> DataFrame:
