@@ -31,11 +31,11 @@ def with_canonical_type(df: DataFrame, catalog: DataFrame, source: str = "roomTy
 
 def price_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue list price of each sale's room type text, matched exactly."""
+    from innkeep.operators.enrich import price_lookup as lookup
+
     df = sales(spark, data_dir, ("roomType", "roomPrice"))
-    dim = catalog_dim(spark, data_dir, "room_price").select(
-        F.col("room_type").alias("roomType"), F.col("room_price").alias("catalog_price"))
-    return df.join(dim, "roomType", "left").select("partition", "offset", "roomType", "roomPrice",
-                                                   "catalog_price")
+    return lookup(df, read_catalog(spark, data_dir)).select("partition", "offset", "roomType", "roomPrice",
+                                                            "catalog_price")
 
 
 def room_type_normalize(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,13 +42,9 @@ def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Per distinct value: s sends and l landings give min(s, l) successes and
     s - min(s, l) failures; landed values never sent are ignored.
     """
-    sent = sends(spark, data_dir, "value").groupBy("value").agg(F.count(F.lit(1)).alias("s"))
-    landed = (read_topic(spark, data_dir).where(F.col("value").isNotNull())
-              .groupBy("value").agg(F.count(F.lit(1)).alias("l")))
-    both = sent.join(landed, "value", "left").withColumn("ok", F.least("s", F.coalesce("l", F.lit(0))))
-    totals = both.agg(F.coalesce(F.sum("ok"), F.lit(0)).cast("bigint").alias("success"),
-                      F.coalesce(F.sum(F.col("s") - F.col("ok")), F.lit(0)).cast("bigint").alias("failure"))
-    return totals.withColumn("all_delivered", F.col("failure") == 0)
+    from innkeep.operators.delivery import delivery_report as reconcile
+
+    return reconcile(sends(spark, data_dir, "value"), read_topic(spark, data_dir).select("value"))
 
 
 def failed_send_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +153,7 @@ def listed_rooms(catalog: DataFrame) -> DataFrame:
     return listed.withColumn("room_ix", (F.row_number().over(order) - 1).cast("bigint"))
 
 
-def synthesize(demand: DataFrame, catalog: DataFrame, volume: str = "n", seed: int = SYNTH_SEED) -> DataFrame:
+def synthesize_sales(demand: DataFrame, catalog: DataFrame, seed: int = SYNTH_SEED, volume: str = "n") -> DataFrame:
     """Expand each demand row into round-half-even(volume) seeded sales.
 
     A row becomes chunks of at most ``EXPAND_CHUNK`` sales, the chunks are
@@ -195,10 +191,10 @@ def synthesize(demand: DataFrame, catalog: DataFrame, volume: str = "n", seed: i
                       F.col("room_price").alias("roomPrice"), "guestNumber", "timestamp")
 
 
-def synthesize_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def synthesize_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load-test sales for every demand plan slot (volume as planned)."""
     use_utc(spark)
-    return synthesize(read_demand(spark, data_dir), read_catalog(spark, data_dir))
+    return synthesize_sales(read_demand(spark, data_dir), read_catalog(spark, data_dir))
 
 
 def booking_producer_job(spark: SparkSession, data_dir: str, topic_dir: str | None = None) -> DataFrame:
@@ -213,7 +209,7 @@ def booking_producer_job(spark: SparkSession, data_dir: str, topic_dir: str | No
     use_utc(spark)
     demand = read_demand(spark, data_dir)
     demand = demand.withColumn("adjusted", adjusted_volume(F.col("n"), F.col("slot_ts")))
-    sold = synthesize(demand, read_catalog(spark, data_dir), volume="adjusted")
+    sold = synthesize_sales(demand, read_catalog(spark, data_dir), volume="adjusted")
     spec = TopicSpec.files(topic_dir or scratch_path(spark, "load_test_topic"))
     publish(sold.select(F.lit(None).cast("binary").alias("key"), encode_sale().alias("value")), spec)
     return read_published(spark, spec)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from innkeep.functions.codec import SALE_FIELDS, decode_sales, encode_sale
 from innkeep.plans.common import DECODED_SALES_SQL
-from innkeep.operators.joins import broadcast_if_small
 from innkeep.session import scratch_path, use_utc
 from innkeep.sources.tables import CATALOG_TABLE, SEND_LOG_TABLE, TOPIC_TABLE, read_table
 from innkeep.sources.topic import TopicSpec, publish, read_published, topic_source
@@ -203,10 +202,10 @@ def running_member_spend_stream(spark: SparkSession, data_dir: str) -> DataFrame
 
 def price_lookup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue prices attached to streaming sales by a stream-static join."""
+    from innkeep.operators.enrich import price_lookup
+
     sales = decode_sales(_records(spark, data_dir), ("roomType", "roomPrice"))
-    catalog = read_table(spark, data_dir, CATALOG_TABLE).select(
-        F.col("room_type").alias("roomType"), F.col("room_price").alias("catalog_price"))
-    joined = sales.join(broadcast_if_small(catalog), "roomType", "left").select(
+    joined = price_lookup(sales, read_table(spark, data_dir, CATALOG_TABLE)).select(
         "partition", "offset", "roomType", "roomPrice", "catalog_price")
     return spark.read.parquet(f"{_run(joined, 'price_lookup_stream')}/table")
 

@@ -121,3 +121,8 @@ def publish_stream(messages: DataFrame, spec: TopicSpec, checkpoint: str, trigge
 def read_published(spark: SparkSession, spec: TopicSpec) -> DataFrame:
     """Messages of a topic as ``key``, ``value`` bytes."""
     return read_topic_batch(spark, spec).select("key", "value")
+
+
+def topic_sink(messages: DataFrame, spec: TopicSpec) -> None:
+    """Publish a table of sales messages (``key``, ``value``) to a topic; see ``publish``."""
+    publish(messages, spec)
