@@ -13,7 +13,7 @@ NFKC leaves ASCII unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # White space at either end of a text: Unicode White_Space plus the ASCII
@@ -43,18 +43,3 @@ def nfkc(text: Column) -> Column:
 def room_type_text_key(room_type: Column) -> Column:
     """NFKC-normalized, trimmed, lower-cased room type text."""
     return F.lower(strip_space(nfkc(room_type)))
-
-
-def canonical_room_type(sales: DataFrame, catalog: DataFrame, room_type: str = "roomType",
-                        out: str = "room_type", extra: tuple[str, ...] = ()) -> DataFrame:
-    """Attach the catalogue room type each sale's room type text names.
-
-    The catalogue is a small dimension (one row per room type), so it is
-    broadcast and the sales side is never shuffled; a text that matches no
-    catalogue entry gets null.  ``extra`` names catalogue columns to carry.
-    """
-    dim = catalog.select(F.col("room_type").alias("_cat_key"),
-                         *[F.col(c) for c in extra],
-                         *( [F.col("room_type").alias(out)] if out != "_cat_key" else []))
-    keyed = sales.withColumn("_cat_key", room_type_text_key(F.col(room_type)))
-    return keyed.join(F.broadcast(dim), "_cat_key", "left").drop("_cat_key")
