@@ -272,3 +272,12 @@ SELECT CAST(min(delay_minutes) FILTER (WHERE late_share <= 0.001) AS INTEGER) AS
                 (SELECT late_share FROM shares WHERE delay_minutes = 1440)) AS late_share
 FROM shares
 """
+
+
+# Jobs of this module, by name.
+JOBS = (
+    "late_data_watermark",
+    "watermark_delay_search",
+    "revenue_batch_backfill",
+    "grain_consistency_check",
+)

@@ -127,3 +127,17 @@ SELECT "roomType", count(*) AS messages, min("timestamp") AS first_seen, max("ti
 FROM sales WHERE "roomType" IS NOT NULL AND "roomType" NOT IN (SELECT room_type FROM room_catalog)
 GROUP BY ALL
 """
+
+
+# Jobs of this module, by name.
+JOBS = (
+    "price_lookup",
+    "room_type_normalize",
+    "capacity_violations",
+    "price_mismatch_audit",
+    "unknown_room_types",
+    "catalog_unbooked_types",
+    "revenue_repriced",
+    "party_size_mix",
+    "top_members_per_room",
+)

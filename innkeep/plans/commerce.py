@@ -87,3 +87,11 @@ SELECT CAST("timestamp" AS DATE) AS day, count(*) AS sales,
        count(*) FILTER (WHERE coupon IS NOT NULL AND coupon <> '') / count(*) AS coupon_share
 FROM c GROUP BY ALL
 """
+
+
+# Jobs of this module, by name.
+JOBS = (
+    "revenue_by_channel",
+    "coupon_redemption_daily",
+    "member_status_revenue",
+)

@@ -241,3 +241,18 @@ SELECT member_id, status FROM members
 WHERE NULLIF(lower(trim(email)), '') IS NULL
    OR NULLIF(lower(trim(email)), '') NOT IN (SELECT member_key FROM keyed WHERE member_key IS NOT NULL)
 """
+
+
+# Jobs of this module, by name.
+JOBS = (
+    "member_match",
+    "unmatched_emails",
+    "members_without_bookings",
+    "member_spend_top100",
+    "member_first_last_booking",
+    "repeat_booking_gap",
+    "distinct_members_daily",
+    "approx_distinct_members_hourly",
+    "heavy_hitter_members",
+    "member_segments_kmeans",
+)

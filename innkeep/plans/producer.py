@@ -289,3 +289,17 @@ SELECT plan, CAST(r AS INTEGER) AS r, 'user' || (hm % 100000000 + 1) || '@exampl
        slot_ts AS "timestamp"
 FROM picks JOIN rooms ON rooms.ix = hr % (SELECT count(*) FROM rooms)
 """
+
+
+# Jobs of this module, by name.
+JOBS = (
+    "delivery_report",
+    "failed_send_reasons",
+    "send_latency_by_hour",
+    "send_latency_quantiles",
+    "send_batch_report",
+    "dropped_remainder_audit",
+    "plan_vs_actual_hourly",
+    "synthesize_sales",
+    "booking_producer_job",
+)

@@ -138,3 +138,16 @@ SELECT "partition", "offset", "memberEmail", "roomType", "roomPrice", "guestNumb
        CAST("timestamp" AS DATE) AS event_date
 FROM sales
 """
+
+
+# Jobs of this module, by name.
+JOBS = (
+    "decode_sales",
+    "encode_sales",
+    "json_roundtrip_check",
+    "tag_daypart",
+    "tag_season",
+    "tag_promotion",
+    "adjust_volume",
+    "archive_by_event_date",
+)

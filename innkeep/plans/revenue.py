@@ -73,3 +73,13 @@ SELECT CAST("timestamp" + INTERVAL 9 HOUR AS DATE) AS local_date, "roomType",
        count(*) AS sales, CAST(sum("roomPrice") AS BIGINT) AS total_sales
 FROM sales WHERE "timestamp" IS NOT NULL GROUP BY ALL
 """
+
+
+# Jobs of this module, by name.
+JOBS = (
+    "sales_hourly",
+    "sales_daily",
+    "sales_weekly",
+    "weekly_revenue_monday",
+    "daily_revenue_kst",
+)

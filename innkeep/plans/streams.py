@@ -303,3 +303,20 @@ SELECT l.send_id, l."partition", l."offset",
 FROM log l JOIN booking_messages m ON m."partition" = l."partition" AND m."offset" = l."offset"
  AND m."timestamp" BETWEEN l.sent_at - INTERVAL 1 MINUTE AND l.sent_at + INTERVAL 1 HOUR
 """
+
+
+# Jobs of this module, by name.
+JOBS = (
+    "topic_source",
+    "topic_raw_archive",
+    "topic_sink",
+    "revenue_stream_job",
+    "jdbc_append_sink",
+    "sliding_revenue_stream",
+    "member_sessions_stream",
+    "member_burst_alerts",
+    "running_member_spend_stream",
+    "price_lookup_stream",
+    "dedup_stream",
+    "delivery_join_stream",
+)

@@ -373,3 +373,21 @@ SELECT hour, revenue, mean, std, CASE WHEN std <> 0 THEN (revenue - mean) / std
        abs(CASE WHEN std <> 0 THEN (revenue - mean) / std END) >= 3 AS anomaly
 FROM stats
 """
+
+
+# Jobs of this module, by name.
+JOBS = (
+    "revenue_by_daypart",
+    "revenue_by_season_promo",
+    "weekday_hour_heatmap",
+    "revenue_rollup_room_daypart",
+    "daily_rank_room_types",
+    "revenue_day_over_day",
+    "revenue_moving_avg_7d",
+    "cumulative_daily_revenue",
+    "peak_hour_per_day",
+    "revenue_anomaly_hours",
+    "promotion_lift",
+    "hourly_demand_forecast",
+    "booking_volume_anomaly_model",
+)

@@ -29,3 +29,13 @@ def test_price_lookup_is_exact(spark):
                                      "id int, roomType string")
     got = {r.id: r.catalog_price for r in price_lookup(bookings, catalog).collect()}
     assert got == {1: 85000, 2: None, 3: None, 4: 70000}
+
+
+def test_job_registry_and_command_line(spark, small_dir, tmp_path):
+    from innkeep.__main__ import main
+    from innkeep.plans import job_registry
+
+    jobs = job_registry()
+    assert len(jobs) >= 80 and all(callable(f) for f in jobs.values())
+    assert main(["sales_weekly", small_dir, str(tmp_path / "weekly")]) == 0
+    assert spark.read.parquet(str(tmp_path / "weekly")).count() > 0
