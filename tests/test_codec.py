@@ -86,3 +86,12 @@ def test_decode_undoes_encode(spark, rows):
     left = {r["offset"]: tuple(r[f] for f in SALE_FIELDS) for r in sales.collect()}
     right = {r["offset"]: tuple(r[f] for f in SALE_FIELDS) for r in back.collect()}
     assert left == right
+
+
+def test_invalid_utf8_never_fails(spark):
+    # Made-up byte strings that are not valid UTF-8.
+    rows = [(0, 0, b'{"roomType":"\xff\xfe","roomPrice":1,"timestamp":"2024-01-01T00:00:00"}'), (1, 0, b"\xff\xff")]
+    df = spark.createDataFrame(rows, "offset bigint, partition int, value binary")
+    got = decode_sales(df).orderBy("offset").collect()
+    assert got[0].roomPrice == 1 and got[0].timestamp == dt.datetime(2024, 1, 1)
+    assert [got[1][f] for f in SALE_FIELDS] == [None] * 5
