@@ -107,3 +107,16 @@ def test_volume_anomaly_model_scores_every_hour(spark, small_dir):
     assert rows and all(r.expected >= 0 for r in rows)
     per_type = collections.Counter(r.room_type for r in rows)
     assert len(set(per_type.values())) == 1
+
+
+def test_encoded_values_have_the_message_format(spark, medium_dir):
+    import json
+    import re
+
+    stamp = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{6}$")
+    rows = records.encode_sales_job(spark, medium_dir).collect()
+    assert rows
+    for r in rows:
+        obj = json.loads(bytes(r.value).decode("utf-8"))
+        assert list(obj) == ["memberEmail", "roomType", "roomPrice", "guestNumber", "timestamp"]
+        assert obj["timestamp"] is None or stamp.match(obj["timestamp"])

@@ -113,3 +113,33 @@ def test_member_segments(spark, medium_dir):
     assert len({r.member_key for r in rows}) == len(rows)
     assert {r.segment for r in rows} <= set(range(4))
     assert len({r.segment for r in rows}) >= 2
+
+
+def test_repriced_and_rollup_rows(spark, medium_dir):
+    from innkeep.functions.calendar import DAYPARTS
+
+    sales, cat = _canon_frame(medium_dir)
+    m = sales[sales.timestamp.notna()].merge(cat, on="room_type", how="inner").copy()
+    m["hour"] = m.timestamp.dt.floor("h")
+    want = {}
+    for (hour, rt), grp in m.groupby(["hour", "room_type"]):
+        prices = grp.roomPrice.dropna()
+        want[(hour.to_pydatetime(), rt)] = (len(grp), int(grp.room_price.sum()),
+                                            int(prices.sum()) if len(prices) else None)
+    got = {(r.window_start, r.room_type): (r.sales, r.list_revenue, r.message_revenue)
+           for r in catalog.revenue_repriced(spark, medium_dir).collect()}
+    assert got == want
+
+    def band(ts):
+        weekend = ts.weekday() >= 5
+        for name, is_weekend, ranges, _, _ in DAYPARTS:
+            if is_weekend == weekend and any(a <= ts.hour <= b for a, b in ranges):
+                return name
+
+    m["daypart"] = [band(t) for t in m.timestamp]
+    roll = {(r.room_type, r.daypart, r.level): (r.sales, r.revenue)
+            for r in trends.revenue_rollup_room_daypart(spark, medium_dir).collect()}
+    for (rt, dp), grp in m.groupby(["room_type", "daypart"]):
+        assert roll[(rt, dp, 0)] == (len(grp), int(grp.roomPrice.sum()))
+    for rt, grp in m.groupby("room_type"):
+        assert roll[(rt, None, 1)] == (len(grp), int(grp.roomPrice.sum()))
