@@ -42,9 +42,6 @@ _PARSE_TYPES = {
     "couponCode": "STRING",
 }
 
-SALE_DDL = ("memberEmail STRING, roomType STRING, roomPrice INT, "
-            "guestNumber INT, timestamp TIMESTAMP")
-
 # ISO-8601 date-time text: date, 'T', time, optional fraction, optional offset.
 ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
 ISO_OFFSET = r"(Z|[+-]\d{2}:\d{2})$"

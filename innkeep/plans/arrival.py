@@ -28,7 +28,6 @@ from innkeep.sources.tables import read_topic_for_decoding
 from innkeep.streaming.sinks import ParquetTable
 
 MINUTE_US = 60_000_000
-GRAIN_KEYS = ("grain", "window_start", "roomType")
 
 
 def drained_sales(spark: SparkSession, data_dir: str, fields=("roomType", "roomPrice", "timestamp")) -> DataFrame:

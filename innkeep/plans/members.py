@@ -5,8 +5,8 @@ sales.  Every job here therefore aggregates per key *before* any join or
 ranking (map-side partial aggregation absorbs the hot key), and joins one
 row per key on each side, so no task ever receives all rows of one member.
 Where an order within a member is needed (gaps between bookings), the order
-is resolved first inside (member, hour) buckets and only bucket summaries are
-ordered per member.
+is resolved first inside (member, minute) buckets and only bucket summaries
+are ordered per member.
 """
 
 from __future__ import annotations
@@ -85,18 +85,24 @@ def _micros(ts: str) -> F.Column:
     return F.unix_micros(F.col(ts))
 
 
+# Width of the time buckets that order a member's sales in pieces (1 minute).
+GAP_BUCKET_US = 60_000_000
+
+
 def repeat_booking_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps between each member's consecutive bookings: count, min, max and mean.
 
-    Stage 1 orders sales inside (member, hour) buckets and keeps, per bucket,
-    the count, first and last time and the smallest and largest inner gap.
-    Stage 2 orders only those bucket summaries per member (at most one per
-    hour of the data's span) and adds the gaps between adjacent buckets.  The
-    mean gap is (last - first) / (n - 1), as consecutive gaps telescope.
+    Stage 1 orders sales inside (member, minute) buckets and keeps, per
+    bucket, the count, first and last time and the smallest and largest inner
+    gap; a member holding a large share of all sales is thus ordered in
+    minute-sized pieces across many tasks.  Stage 2 orders only those bucket
+    summaries per member (at most one per minute of the data's span) and adds
+    the gaps between adjacent buckets.  The mean gap is (last - first) /
+    (n - 1), as consecutive gaps telescope.
     """
     df = keyed_sales(spark, data_dir, ("timestamp",)).where(F.col("timestamp").isNotNull())
     df = df.select("member_key", _micros("timestamp").alias("t"))
-    df = df.withColumn("bucket", F.floor(F.col("t") / F.lit(3_600_000_000)))
+    df = df.withColumn("bucket", F.floor(F.col("t") / F.lit(GAP_BUCKET_US)))
     inner = Window.partitionBy("member_key", "bucket").orderBy("t")
     gaps = df.withColumn("gap", F.col("t") - F.lag("t").over(inner))
     buckets = gaps.groupBy("member_key", "bucket").agg(
