@@ -256,13 +256,22 @@ def hourly_demand_forecast(spark: SparkSession, data_dir: str, forecast_from: st
     return ahead.select("hour", F.greatest(prediction, F.lit(0.0)).alias("predicted"))
 
 
-def booking_volume_anomaly_model(spark: SparkSession, data_dir: str, z_limit: float = 3.0) -> DataFrame:
+BASELINE_WEEKS = 4
+
+
+def booking_volume_anomaly_model(spark: SparkSession, data_dir: str, z_limit: float = 3.0,
+                                 weeks: int = BASELINE_WEEKS) -> DataFrame:
     """Score each hour's bookings per canonical room type against its normal level.
 
-    The normal level of a room type at an hour of the week is the mean and
-    standard deviation of its hourly counts at that hour of the week over the
-    whole history (absent hours count 0).  Each (hour, room type) gets the
-    expected count, z-score and an anomaly flag.
+    The normal level of a room type at an hour is learned from the same hour
+    of the week in the ``weeks`` preceding weeks (absent hours count 0), so
+    it follows seasons and regime changes.  It is robust: the median of those
+    counts is the expected count and 1.4826 x their median absolute deviation
+    the spread, so one burst (a load test, a backfill) does not redefine
+    normal; counts are sparse, so the spread is at least the Poisson scale
+    sqrt(max(expected, 1)).  Each (hour, room type) with a full baseline gets
+    the expected count, spread, robust z-score and an anomaly flag
+    (|z| >= ``z_limit``); earlier hours get nulls and no flag.
     """
     from innkeep.plans.catalog import catalog_dim, with_canonical_type
 
@@ -276,13 +285,24 @@ def booking_volume_anomaly_model(spark: SparkSession, data_dir: str, z_limit: fl
     grid = counts.select("room_type").distinct().select(
         "room_type", F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 HOUR"))).alias("hour"))
     series = grid.join(counts, ["hour", "room_type"], "left").fillna(0.0, ["bookings"])
-    how = calendar.utc_weekday(F.col("hour")) * 24 + F.hour("hour")
-    series = series.withColumn("hour_of_week", how)
-    normal = series.groupBy("room_type", "hour_of_week").agg(
-        F.avg("bookings").alias("expected"), F.stddev_pop("bookings").alias("std"))
-    scored = series.join(normal, ["room_type", "hour_of_week"])
-    z = F.when(F.col("std") > 0, (F.col("bookings") - F.col("expected")) / F.col("std"))
-    return scored.select("hour", "room_type", "bookings", "expected", "std", z.alias("z"),
+    series = series.withColumn("hour_of_week", calendar.utc_weekday(F.col("hour")) * 24 + F.hour("hour"))
+    # The frame holds at most ``weeks`` earlier values of one room type and hour of the week.
+    past = Window.partitionBy("room_type", "hour_of_week").orderBy("hour").rowsBetween(-weeks, -1)
+    series = series.withColumn("past", F.array_sort(F.collect_list("bookings").over(past)))
+
+    def median(arr):
+        n = F.size(arr)
+        return (F.element_at(arr, F.floor((n + 1) / 2).cast("int"))
+                + F.element_at(arr, F.floor(n / 2 + 1).cast("int"))) / 2.0
+
+    full = F.size("past") == weeks
+    expected = F.when(full, median(F.col("past")))
+    series = series.withColumn("expected", expected)
+    deviations = F.array_sort(F.transform("past", lambda x: F.abs(x - F.col("expected"))))
+    poisson = F.sqrt(F.greatest(F.col("expected"), F.lit(1.0)))
+    series = series.withColumn("std", F.when(full, F.greatest(median(deviations) * 1.4826, poisson)))
+    z = (F.col("bookings") - F.col("expected")) / F.col("std")
+    return series.select("hour", "room_type", "bookings", "expected", "std", z.alias("z"),
                          F.coalesce(F.abs(z) >= z_limit, F.lit(False)).alias("anomaly"))
 
 

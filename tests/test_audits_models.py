@@ -104,9 +104,12 @@ def test_forecast_beats_weekly_naive(spark, medium_dir):
 
 def test_volume_anomaly_model_scores_every_hour(spark, small_dir):
     rows = trends.booking_volume_anomaly_model(spark, small_dir).collect()
-    assert rows and all(r.expected >= 0 for r in rows)
+    assert rows and all(r.expected is None or r.expected >= 0 for r in rows)
     per_type = collections.Counter(r.room_type for r in rows)
     assert len(set(per_type.values())) == 1
+    scored = [r for r in rows if r.expected is not None]
+    assert scored and all(r.std >= 1.0 for r in scored)
+    assert all(r.anomaly == (abs(r.z) >= 3) for r in scored)
 
 
 def test_encoded_values_have_the_message_format(spark, medium_dir):
