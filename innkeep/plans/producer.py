@@ -48,15 +48,23 @@ def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failed_send_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failed sends by error kind, whether the bytes landed anyway, and retries."""
+    """Failed sends by error kind, whether the bytes landed anyway, and retries.
+
+    Failures are a small part of all sends, so their distinct values drive
+    the lookups: the topic and the acknowledged sends are semi-joined against
+    them (adaptive execution broadcasts the failed values when they are few),
+    instead of taking the distinct values of the whole topic.
+    """
     log = sends(spark, data_dir, "acked_at", "error", "value")
     failed = log.where(F.col("acked_at").isNull())
-    landed = read_topic(spark, data_dir).where(F.col("value").isNotNull()).select("value").distinct()
-    acked = log.where(F.col("acked_at").isNotNull()).select("value").distinct()
+    failed_values = failed.select("value").distinct()
+    landed = (read_topic(spark, data_dir).select("value").join(failed_values, "value", "left_semi")
+              .distinct().withColumn("landed_anyway", F.lit(True)))
+    acked = (log.where(F.col("acked_at").isNotNull()).select("value").join(failed_values, "value", "left_semi")
+             .distinct().withColumn("retried", F.lit(True)))
     kind = F.coalesce(F.trim(F.substring_index("error", ":", 1)), F.lit("unknown"))
     flagged = (failed.select("value", kind.alias("error_kind"))
-               .join(landed.withColumn("landed_anyway", F.lit(True)), "value", "left")
-               .join(acked.withColumn("retried", F.lit(True)), "value", "left"))
+               .join(landed, "value", "left").join(acked, "value", "left"))
     return flagged.groupBy("error_kind", F.coalesce("landed_anyway", F.lit(False)).alias("landed_anyway")).agg(
         F.count(F.lit(1)).alias("failures"), F.count("retried").alias("retried"))
 
