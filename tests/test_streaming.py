@@ -88,3 +88,43 @@ def test_keyed_append_jdbc_replay(spark):
     table = JdbcTable(f"jdbc:derby:{path};create=true", "SALES_HOURLY",
                       {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
     _check_replay(spark, table)
+
+
+def test_dedup_across_batches_and_expiry(spark):
+    """A value is dropped within an hour of its last kept copy and kept again after."""
+    from innkeep.streaming.stateful import dedup_values
+
+    root = tempfile.mkdtemp(prefix="dedup-")
+    topic = TopicSpec.files(f"{root}/topic")
+    batches = [
+        [("A", "2024-01-01 10:00:00"), ("B", "2024-01-01 10:05:00")],
+        [("A", "2024-01-01 10:30:00"), ("A", "2024-01-01 11:00:00")],
+        [("A", "2024-01-01 11:00:01"), ("A", "2024-01-01 11:30:00"), ("B", "2024-01-01 13:00:00")],
+    ]
+    offset = 0
+    for rows in batches:
+        data = []
+        for value, ts in rows:
+            data.append(("t", 0, offset, dt.datetime.fromisoformat(ts), 0, None, value.encode()))
+            offset += 1
+        (spark.createDataFrame(data, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(topic.path))
+        kept = dedup_values(topic_source(spark, topic))
+        await_all([kept.writeStream.format("parquet").option("checkpointLocation", f"{root}/ck")
+                   .trigger(availableNow=True).start(f"{root}/out")])
+    got = sorted((bytes(r.value).decode(), r.timestamp) for r in spark.read.parquet(f"{root}/out").collect())
+    assert got == [("A", dt.datetime(2024, 1, 1, 10, 0)), ("A", dt.datetime(2024, 1, 1, 11, 0, 1)),
+                   ("B", dt.datetime(2024, 1, 1, 10, 5)), ("B", dt.datetime(2024, 1, 1, 13, 0))]
+
+
+def test_upsert_log_keeps_newest_state_per_key(spark):
+    from innkeep.streaming.sinks import KeyedUpsertLog
+
+    log = KeyedUpsertLog(tempfile.mkdtemp(prefix="upsert-") + "/t", ["member_key"])
+    schema = "member_key string, sales bigint, spend bigint"
+    first = spark.createDataFrame([("a", 1, 10), ("b", 2, None)], schema)
+    second = spark.createDataFrame([("a", 3, 35)], schema)
+    log(first, 0)
+    log(second, 1)
+    log(second, 1)  # a replayed batch changes nothing
+    got = {r.member_key: (r.sales, r.spend) for r in log.current(spark).collect()}
+    assert got == {"a": (3, 35), "b": (2, None)}
