@@ -150,13 +150,18 @@ def jdbc_append_sink(spark: SparkSession, data_dir: str, url: str | None = None,
     """Append closed hourly windows to a SQL table through JDBC, then replay a batch.
 
     The sink anti-joins each batch against the keys already stored in the
-    batch's time range, so the replay adds no row.  Without ``url`` an
-    embedded Derby database below the checkpoint folder is used.
+    batch's time range, so the replay adds no row.  Without ``url`` a local
+    session uses an embedded Derby database below the checkpoint folder (an
+    in-process database, so a cluster must give the URL of a shared one).
     """
     from innkeep.streaming.revenue import revenue_totals, sales_stream
     from innkeep.streaming.sinks import JdbcTable
 
     root = scratch_path(spark, "jdbc_sink")
+    if url is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("give the JDBC url of a shared database on a cluster")
+        spark.sparkContext._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{root}/derby.log")
     target = JdbcTable(url or derby_url(f"{root}/db"), table.upper(),
                        {"driver": "org.apache.derby.jdbc.EmbeddedDriver"} if url is None else {})
     sink = JournaledSink(KeyedAppendSink(target), f"{root}/journal")
