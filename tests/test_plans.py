@@ -38,3 +38,11 @@ def test_catalogue_is_broadcast(spark, medium_dir):
     plan = _plan(catalog.capacity_violations(spark, medium_dir))
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_duplicate_values_shuffle_digests_first(spark, medium_dir):
+    from innkeep.plans import topic_audit
+
+    plan = _plan(topic_audit.duplicate_value_report(spark, medium_dir))
+    assert "LeftSemi" in plan
+    assert "HashAggregate" in plan and "md5(value" in plan
