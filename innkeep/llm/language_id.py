@@ -7,8 +7,8 @@ and 4 add two tables), so a response is a sum of look-ups.  A text of any
 length is cut into windows, and the log-probabilities of all its windows are
 averaged by their length.
 
-Training needs no more than ``SAMPLE`` labelled texts: it takes the first
-windows of those with the smallest hash of their id.
+Training needs about ``SAMPLE`` labelled texts, chosen by a hash of their id, and
+the first windows of each.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from innkeep.llm.rolling import text_bytes
+from innkeep.llm.sampling import about
 
 WINDOW = 256
 FILTERS = 8
@@ -125,7 +126,7 @@ def train(texts: list[bytes], labels: list[str], seed: int = 11) -> ByteNet:
 
 
 def fit(docs: DataFrame, usable: Column | None = None, sample: int = SAMPLE) -> ByteNet | None:
-    """Train on up to ``sample`` texts of ``docs`` with a label in ``lang``.
+    """Train on about ``sample`` texts of ``docs`` with a label in ``lang``.
 
     ``usable`` selects the rows that may be learnt from.  Returns null when no
     row has both a text and a label.
@@ -133,8 +134,9 @@ def fit(docs: DataFrame, usable: Column | None = None, sample: int = SAMPLE) ->
     labelled = docs.where("text is not null and lang is not null and length(text) > 0")
     if usable is not None:
         labelled = labelled.where(usable)
-    rows = (labelled.select("lang", F.substring("text", 1, 8 * WINDOW).alias("text"), F.xxhash64("doc_id").alias("h"))
-            .orderBy("h", "lang", "text").limit(sample).collect())
+    rows = (about(labelled, sample, F.col("doc_id"))
+            .select("lang", F.substring("text", 1, 8 * WINDOW).alias("text")).collect())
+    rows.sort()
     return train([r.text.encode() for r in rows], [r.lang for r in rows]) if rows else None
 
 

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innkeep.llm import byte_bpe, embedding_dedup, jaccard_join, language_id, line_rules, pseudonyms, source_mix, toxicity
+from innkeep.llm import (byte_bpe, embedding_dedup, jaccard_join, language_id, line_rules, passage_dedup, pseudonyms,
+                         source_mix, substring_dedup, toxicity)
 from innkeep.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -55,6 +56,16 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pseudonyms.replace_personal_data(read_table(spark, data_dir, "documents"), pseudonym_key())
 
 
+def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without 400-byte strings that occur again."""
+    return substring_dedup.remove_repeated_bytes(read_table(spark, data_dir, "documents"))
+
+
+def documents_without_earlier_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without 50-word passages of earlier ones."""
+    return passage_dedup.remove_earlier_passages(read_table(spark, data_dir, "documents"))
+
+
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of every document, with the ranks in ``TOKENIZER_DIR``."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)

@@ -6,8 +6,8 @@ beginnings with a weight each, so inflected forms match too.  A match inside an
 exception phrase does not count.  The summed weights, once as they are and once
 divided by the length of the text, give the score through a logistic curve.
 
-Lexicon, exceptions and curve are learnt from labelled texts, no more than
-``SAMPLE`` of each label.
+Lexicon, exceptions and curve are learnt from labelled texts, about ``SAMPLE`` of
+each label.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from innkeep.llm.sampling import about
+
 SAMPLE = 3000
 STEM_LENGTHS = range(4, 13)
 MIN_WEIGHT = 3.0
@@ -127,7 +129,7 @@ def learn(texts: list[str], toxic: list[int]) -> Lexicon:
 
 
 def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, sample: int = SAMPLE) -> Lexicon:
-    """Learn from up to ``sample`` texts of each value of ``toxic`` in ``labels``.
+    """Learn from about ``sample`` texts of each value of ``toxic`` in ``labels``.
 
     ``usable`` selects the ids that may be learnt from.  Without texts of both
     kinds the lexicon is empty and every score is 0.
@@ -135,11 +137,9 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, sample
     marked = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     if usable is not None:
         marked = marked.where(usable)
-    order = F.xxhash64("doc_id")
-    chosen = None
-    for value in (0, 1):
-        part = marked.where(F.col("toxic") == value).distinct().orderBy(order, "doc_id").limit(sample)
-        chosen = part if chosen is None else chosen.union(part)
+    marked = marked.distinct()
+    chosen = about(marked.where("toxic = 0"), sample, F.col("doc_id")).union(
+        about(marked.where("toxic = 1"), sample, F.col("doc_id")))
     rows = (docs.where("text is not null").select("doc_id", "text")
             .join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", "text").collect())
     rows.sort(key=lambda r: (r.doc_id, r.toxic, r.text))
