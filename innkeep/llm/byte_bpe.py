@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 #: Splits a text into pieces; merges never cross them.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-REMEMBERED = 400_000
-PIECES_AT_ONCE = 100_000
+REMEMBERED = 200_000
+PIECES_AT_ONCE = 20_000
 LONG_PIECE = 256
 
 _STEPS = """
@@ -107,7 +107,7 @@ class Codec:
                     merged.append(n)
         restless = {x for a, b, n in zip(left, right, merged) for x in (a, b) if n < x}
         pair = np.array(left, dtype=np.int64) * 65536 + np.array(right, dtype=np.int64)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         merges = pa.table({"pair": pair, "rank": pa.array(merged, pa.int64()), "calm": [n not in restless for n in merged]})
         vocabulary = pa.table({"id": pa.array(rank.values(), pa.int32()), "bytes": [t.hex() for t in rank]})
         self.db.register("merges_in", merges)
