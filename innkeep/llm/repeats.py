@@ -96,6 +96,8 @@ def repeated_windows(docs: DataFrame, sums_of: Callable, window: int, reach: int
     ``repeats`` lists first windows and numbers of windows; rows without any are
     absent.
     """
+    if not earlier:
+        docs = docs.withColumn("doc_id", F.lit(None).cast("bigint"))  # not needed, and nulls cost no shuffle space
     found = docs.where("text is not null").mapInArrow(
         _list_runs(sums_of, window, reach),
         "row bigint, doc_id bigint, start int, windows int, block bigint, span bigint")

@@ -14,7 +14,7 @@ from innkeep.llm.repeats import covered, repeated_windows, with_row_key
 from innkeep.llm.rolling import byte_sums, text_bytes
 
 WINDOW = 400
-REACH = 128
+REACH = 256
 
 
 def _cut(window: int):
