@@ -9,7 +9,7 @@ never fails and never drops a row:
 * keys are matched exactly and case-sensitively, other keys are ignored, and a
   missing or null key gives null;
 * ``memberEmail`` and ``roomType`` keep a JSON string as is, and a JSON number
-  becomes its text;
+  becomes its text; a boolean, array or object there is a bad field;
 * ``roomPrice`` and ``guestNumber`` accept only JSON integers within 32 bits;
 * ``timestamp`` accepts ISO-8601 date-time text, with or without a fraction,
   where no offset means UTC and ``Z`` or ``+hh:mm`` is converted to UTC, or a
@@ -29,11 +29,11 @@ from pyspark.sql import functions as F
 
 SALE_FIELDS = ("memberEmail", "roomType", "roomPrice", "guestNumber", "timestamp")
 
-# JSON types accepted per field when parsing; the timestamp is parsed as a
-# VARIANT so that a JSON number can be told apart from a JSON string.
+# JSON types accepted per field when parsing; texts and the timestamp are parsed
+# as a VARIANT, which tells strings, numbers, booleans and nested values apart.
 _PARSE_TYPES = {
-    "memberEmail": "STRING",
-    "roomType": "STRING",
+    "memberEmail": "VARIANT",
+    "roomType": "VARIANT",
     "roomPrice": "INT",
     "guestNumber": "INT",
     "timestamp": "VARIANT",
@@ -50,6 +50,9 @@ ISO_OFFSET = r"(Z|[+-]\d{2}:\d{2})$"
 _MIN_EPOCH_S = -62135596800
 _MAX_EPOCH_S = 253402300799
 
+# Options of the JSON parser: single-quoted texts are not JSON.
+STRICT = {"allowSingleQuotes": "false"}
+
 _INTEGRAL_VARIANTS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -74,6 +77,12 @@ def event_time_from_variant(raw: Column) -> Column:
             .when(json_type.isin(*_INTEGRAL_VARIANTS), from_epoch))
 
 
+def text_from_variant(raw: Column) -> Column:
+    """Text of a JSON string or number held as a VARIANT; null for anything else."""
+    plain = F.schema_of_variant(raw).rlike("^(STRING|TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)")
+    return F.when(plain, F.try_variant_get(raw, "$", "string"))
+
+
 def parse_json_sale(value: Column, fields: Sequence[str] = SALE_FIELDS) -> Column:
     """The raw parsed JSON of a message: a struct of the requested keys.
 
@@ -81,7 +90,7 @@ def parse_json_sale(value: Column, fields: Sequence[str] = SALE_FIELDS) -> Colum
     which is the column pruning a JSON payload allows.  The timestamp is still
     a VARIANT here; ``typed_fields`` turns it into an event time.
     """
-    return F.from_json(message_text(value), _parse_schema(fields))
+    return F.from_json(message_text(value), _parse_schema(fields), STRICT)
 
 
 def typed_fields(parsed: Column, fields: Sequence[str] = SALE_FIELDS) -> list[Column]:
@@ -91,6 +100,8 @@ def typed_fields(parsed: Column, fields: Sequence[str] = SALE_FIELDS) -> list[Co
         col = parsed.getField(name)
         if name == "timestamp":
             col = event_time_from_variant(col)
+        elif name in ("memberEmail", "roomType"):
+            col = text_from_variant(col)
         cols.append(col.alias(name))
     return cols
 
@@ -141,4 +152,4 @@ def encode_sales(sales: DataFrame, keep: Iterable[str] = ("partition", "offset")
 
 def is_json_object(value: Column) -> Column:
     """True when the message bytes hold a JSON object (any keys)."""
-    return F.json_object_keys(message_text(value)).isNotNull()
+    return F.coalesce(F.schema_of_variant(F.try_parse_json(message_text(value))).startswith("OBJECT"), F.lit(False))

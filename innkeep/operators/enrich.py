@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innkeep.operators.joins import broadcast_if_small
 
 
 def price_lookup(bookings: DataFrame, catalog: DataFrame, room_type: str = "roomType",
@@ -18,4 +17,4 @@ def price_lookup(bookings: DataFrame, catalog: DataFrame, room_type: str = "room
     same function serves batch frames and streams (a stream-static join).
     """
     dim = catalog.select(F.col("room_type").alias(room_type), F.col("room_price").alias(out))
-    return bookings.join(broadcast_if_small(dim), room_type, "left")
+    return bookings.join(dim, room_type, "left")

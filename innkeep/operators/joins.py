@@ -1,24 +1,21 @@
-"""Join helpers with a checked broadcast.
-
-A dimension is broadcast only after its row count is proven below a bound;
-beyond the bound the join falls back to a shuffle join that Spark plans
-itself (with adaptive execution splitting skewed partitions).
-"""
+"""Join helpers with a checked broadcast."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Upper bound on rows of a dimension that may be copied to every executor.
-DIMENSION_BROADCAST_ROWS = 1_000_000
+# Upper bound on rows of a frame with one row per day: over 2,700 years.
+PER_DAY_ROWS = 1_000_000
 
 
-def broadcast_if_small(dim: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast when it has at most ``max_rows`` rows.
+def broadcast_per_day(frame: DataFrame, max_rows: int = PER_DAY_ROWS) -> DataFrame:
+    """Broadcast a frame that holds one row per day; more than ``max_rows`` is an error.
 
-    Counting stops after ``max_rows + 1`` rows, so the check costs at most
-    one bounded scan of the dimension.
+    The check runs with the join itself, so no job is spent on it.
     """
-    rows = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if rows <= max_rows else dim
+    count = F.count(F.lit(1)).over(Window.partitionBy())
+    checked = frame.withColumn("_rows", count).where(
+        F.when(F.col("_rows") <= max_rows, F.lit(True)).otherwise(
+            F.raise_error(F.lit(f"over {max_rows} rows in a frame that should hold one per day")).cast("boolean")))
+    return F.broadcast(checked.drop("_rows"))

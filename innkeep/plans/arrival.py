@@ -19,12 +19,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from innkeep.operators.joins import broadcast_if_small
+from innkeep.operators.joins import broadcast_per_day
 from innkeep.operators.windows import GRAIN_DURATIONS, multi_grain_sales
 from innkeep.functions.codec import decode_sales
 from innkeep.plans.common import DECODED_SALES_SQL, sales
 from innkeep.session import use_utc
-from innkeep.sources.tables import read_topic_for_decoding
+from innkeep.sources.tables import read_topic
 from innkeep.streaming.sinks import ParquetTable
 
 MINUTE_US = 60_000_000
@@ -42,7 +42,7 @@ def drained_sales(spark: SparkSession, data_dir: str, fields=("roomType", "roomP
 
     use_utc(spark)
     checkpoint_root(spark)
-    records = (read_topic_for_decoding(spark, data_dir).withColumnRenamed("timestamp", "broker_ts")
+    records = (read_topic(spark, data_dir).withColumnRenamed("timestamp", "broker_ts")
                .withColumn("drain", F.to_date("broker_ts")))
     return decode_sales(records, fields, keep=("partition", "offset", "broker_ts", "drain")).checkpoint()
 
@@ -64,7 +64,7 @@ def _micros(c: Column) -> Column:
 def with_lateness(drained: DataFrame, duration: str = "1 hour", delay_us: int = MINUTE_US) -> DataFrame:
     """Sales with a timestamp, their window and whether they arrived late."""
     timed = drained.where(F.col("timestamp").isNotNull())
-    marks = broadcast_if_small(drain_watermarks(timed).select("drain", "prior_max"))
+    marks = broadcast_per_day(drain_watermarks(timed).select("drain", "prior_max"))
     win = F.window("timestamp", duration)
     df = timed.join(marks, "drain", "left").withColumn("w", win)
     late = F.coalesce(_micros(F.col("w.end")) <= _micros(F.col("prior_max")) - delay_us, F.lit(False))
@@ -87,7 +87,7 @@ def watermark_delay_search(spark: SparkSession, data_dir: str, max_minutes: int
     ``max_minutes + 1`` bins) summed from the top answers every d at once.
     """
     drained = drained_sales(spark, data_dir, ("timestamp",)).where(F.col("timestamp").isNotNull())
-    marks = broadcast_if_small(drain_watermarks(drained).select("drain", "prior_max"))
+    marks = broadcast_per_day(drain_watermarks(drained).select("drain", "prior_max"))
     df = drained.join(marks, "drain", "left").withColumn("w", F.window("timestamp", "1 hour"))
     slack = F.floor((_micros(F.col("prior_max")) - _micros(F.col("w.end"))) / MINUTE_US)
     total = drained.select(F.count(F.lit(1))).scalar()
@@ -132,7 +132,7 @@ def closed_window_replay(drained: DataFrame, grain: str, delay_us: int = MINUTE_
     upto = Window.orderBy("drain").rowsBetween(Window.unboundedPreceding, 0)
     by_drain = Window.orderBy("drain")
     ends = marks.select("drain", (F.max(_micros(F.col("drain_max"))).over(upto) - delay_us).alias("hi"))
-    ends = broadcast_if_small(ends.withColumn("lo", F.lag("hi").over(by_drain)).where(
+    ends = broadcast_per_day(ends.withColumn("lo", F.lag("hi").over(by_drain)).where(
         F.col("lo").isNull() | (F.col("hi") > F.col("lo"))))
     end_us = _micros(F.col("w.end"))
     reach = (F.col("lo").isNull() | (end_us > F.col("lo"))) & (end_us <= F.col("hi"))
@@ -185,7 +185,7 @@ def merge_window_totals(spark: SparkSession, tables: dict, new_totals: DataFrame
     A key (grain, window_start, roomType; room type matched null-safely) not
     stored yet is 'inserted', a stored key with a different total (null-safe)
     is 'updated', else 'kept'.  Each table is then overwritten with the
-    merged rows.  The merge result is checkpointed first, which cuts the
+    merged rows and the stored rows that have no new total.  The merge result is checkpointed first, which cuts the
     lineage to the table being overwritten; running the merge again finds
     every key 'kept'.
     """
@@ -207,8 +207,14 @@ def merge_window_totals(spark: SparkSession, tables: dict, new_totals: DataFrame
         merged = joined.select("grain", "window_start", "window_end", "roomType", "total_sales",
                                action.alias("action"))
     merged = merged.checkpoint()
+    stored = merged.drop("action")
+    if old is not None:
+        new_keys = merged.select(*[F.col(c).alias(f"n_{c}") for c in ("grain", "window_start", "roomType")])
+        same = ((F.col("grain") == F.col("n_grain")) & (F.col("window_start") == F.col("n_window_start"))
+                & F.col("roomType").eqNullSafe(F.col("n_roomType")))
+        stored = stored.unionByName(old.join(new_keys, same, "left_anti")).checkpoint()
     for grain, table in tables.items():
-        table.overwrite(merged.where(F.col("grain") == grain).select(
+        table.overwrite(stored.where(F.col("grain") == grain).select(
             "window_start", "window_end", "roomType", "total_sales"))
     return merged
 

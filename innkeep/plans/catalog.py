@@ -12,13 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from innkeep.functions.keys import room_type_text_key
-from innkeep.operators.joins import broadcast_if_small
 from innkeep.plans.common import DECODED_SALES_SQL, hour_of, keyed_sales, revenue_sum, sales
 from innkeep.sources.tables import read_catalog
 
 
 def catalog_dim(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
-    return broadcast_if_small(read_catalog(spark, data_dir).select("room_type", *cols))
+    return read_catalog(spark, data_dir).select("room_type", *cols)
 
 
 def with_canonical_type(df: DataFrame, catalog: DataFrame, source: str = "roomType") -> DataFrame:

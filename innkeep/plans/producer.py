@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from innkeep.functions.calendar import adjusted_volume
 from innkeep.functions.codec import encode_sale
-from innkeep.operators.joins import broadcast_if_small
 from innkeep.plans.common import DECODED_SALES_SQL, hour_of, sales
 from innkeep.session import scratch_path, use_utc
 from innkeep.sources.tables import read_batches, read_catalog, read_demand, read_send_log, read_topic
@@ -80,7 +79,7 @@ def send_latency_quantiles(spark: SparkSession, data_dir: str,
                            qs: tuple[float, ...] = (0.5, 0.95, 0.99)) -> DataFrame:
     """Approximate latency quantiles per producer (bounded summaries per task)."""
     acked = sends(spark, data_dir, "batch_id", "sent_at", "acked_at").where(F.col("acked_at").isNotNull())
-    batches = broadcast_if_small(read_batches(spark, data_dir).select("batch_id", "producer"))
+    batches = read_batches(spark, data_dir).select("batch_id", "producer")
     df = acked.join(batches, "batch_id").select("producer", _ms_between("sent_at", "acked_at").alias("ms"))
     per = df.groupBy("producer").agg(F.percentile_approx("ms", list(qs), 10000).alias("v"),
                                      F.count(F.lit(1)).alias("sends"))
@@ -194,7 +193,7 @@ def synthesize_sales(demand: DataFrame, catalog: DataFrame, seed: int = SYNTH_SE
         (F.lit(2) + F.pmod(seeded_pick(seed, epoch, F.col("r"), "guests"), F.lit(GUEST_CHOICES)))
         .cast("int").alias("guestNumber"),
         F.col("slot_ts").alias("timestamp"))
-    out = picks.join(broadcast_if_small(rooms), "room_ix")
+    out = picks.join(rooms, "room_ix")
     return out.select("plan", "r", "memberEmail", F.col("room_type").alias("roomType"),
                       F.col("room_price").alias("roomPrice"), "guestNumber", "timestamp")
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from innkeep.functions.codec import SALE_FIELDS, decode_sales, encode_sale
 from innkeep.plans.common import DECODED_SALES_SQL
 from innkeep.session import scratch_path, use_utc
-from innkeep.sources.tables import CATALOG_TABLE, SEND_LOG_TABLE, TOPIC_TABLE, read_table
+from innkeep.sources.tables import CATALOG_TABLE, SEND_LOG_TABLE, TOPIC_TABLE, read_table, table_path
 from innkeep.sources.topic import TopicSpec, publish, read_published, topic_source
 from innkeep.streaming import stateful
 from innkeep.streaming.revenue import (GRAIN_TABLES, await_all, emit_closed_windows, late_data_watermark,
@@ -23,17 +23,31 @@ from innkeep.streaming.revenue import (GRAIN_TABLES, await_all, emit_closed_wind
 from innkeep.streaming.sinks import KeyedAppendSink, KeyedUpsertLog, ParquetTable
 
 AVAILABLE_NOW = {"availableNow": True}
-WAIT_S = 1800
+GRAIN_SCHEMA = "grain string, window_start timestamp, window_end timestamp, roomType string, total_sales bigint"
 
 
-def booking_topic(data_dir: str) -> TopicSpec:
+def table_stream_path(spark: SparkSession, data_dir: str, name: str) -> tuple[str, dict]:
+    """Folder to stream a table from, and the reader options that pick its files.
+
+    A table stored as a folder is read as it is.  A single file is picked by name
+    from the data folder, since a stream reads folders only.
+    """
+    path = table_path(data_dir, name)
+    files = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if files.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(files).isDirectory():
+        return path, {}
+    return data_dir, {"pathGlobFilter": f"{name}.parquet"}
+
+
+def booking_topic(spark: SparkSession, data_dir: str) -> TopicSpec:
     """The booking topic of a data folder, as a folder topic."""
-    return TopicSpec.files(data_dir, f"{TOPIC_TABLE}.parquet")
+    path, options = table_stream_path(spark, data_dir, TOPIC_TABLE)
+    return TopicSpec("parquet", options, path)
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return topic_source(spark, booking_topic(data_dir))
+    return topic_source(spark, booking_topic(spark, data_dir))
 
 
 def _watermarked_sales(spark: SparkSession, data_dir: str, fields=SALE_FIELDS) -> DataFrame:
@@ -45,7 +59,7 @@ def _run(frame: DataFrame, name: str, output_mode: str = "append", sink=None) ->
     root = scratch_path(spark, name)
     target = sink if sink is not None else f"{root}/table"
     query = start_query(frame, target, f"{root}/checkpoint", AVAILABLE_NOW, output_mode)
-    await_all([query], WAIT_S)
+    await_all([query])
     return root
 
 
@@ -59,7 +73,7 @@ def topic_source_job(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in range(2):
         records = _records(spark, data_dir).select("topic", "partition", "offset", "timestamp", "value")
         query = start_query(records, f"{root}/table", f"{root}/checkpoint", AVAILABLE_NOW)
-        await_all([query], WAIT_S)
+        await_all([query])
     return spark.read.parquet(f"{root}/table")
 
 
@@ -78,7 +92,7 @@ def topic_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
         query = (records.writeStream.format("parquet").partitionBy("broker_date")
                  .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True)
                  .start(f"{root}/archive"))
-        await_all([query], WAIT_S)
+        await_all([query])
     return spark.read.parquet(f"{root}/archive").select(
         "topic", "partition", "offset", "timestamp", "key", "value", F.col("broker_date").cast("date"))
 
@@ -106,7 +120,7 @@ def union_grains(spark: SparkSession, tables: dict) -> DataFrame:
             continue
         df = df.select(F.lit(grain).alias("grain"), "window_start", "window_end", "roomType", "total_sales")
         out = df if out is None else out.unionByName(df)
-    return out
+    return spark.createDataFrame([], GRAIN_SCHEMA) if out is None else out
 
 
 def revenue_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +129,7 @@ def revenue_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = _grain_tables(spark, root)
     sinks = {grain: KeyedAppendSink(table) for grain, table in tables.items()}
     queries = multi_grain_pipeline(_records(spark, data_dir), sinks, f"{root}/checkpoints", AVAILABLE_NOW)
-    await_all(queries, WAIT_S)
+    await_all(queries)
     return union_grains(spark, tables)
 
 
@@ -166,7 +180,7 @@ def jdbc_append_sink(spark: SparkSession, data_dir: str, url: str | None = None,
                        {"driver": "org.apache.derby.jdbc.EmbeddedDriver"} if url is None else {})
     sink = JournaledSink(KeyedAppendSink(target), f"{root}/journal")
     totals = revenue_totals(sales_stream(_records(spark, data_dir)), "hour")
-    await_all([emit_closed_windows(totals, sink, f"{root}/checkpoint", AVAILABLE_NOW)], WAIT_S)
+    await_all([emit_closed_windows(totals, sink, f"{root}/checkpoint", AVAILABLE_NOW)])
     if sink.batches:
         sink.replay(spark, sink.batches[-1])
     stored = target.read(spark)
@@ -201,7 +215,7 @@ def running_member_spend_stream(spark: SparkSession, data_dir: str) -> DataFrame
     root = scratch_path(spark, "member_spend")
     log = KeyedUpsertLog(f"{root}/table", ["member_key"])
     query = start_query(stateful.running_member_spend(sales), log, f"{root}/checkpoint", AVAILABLE_NOW, "update")
-    await_all([query], WAIT_S)
+    await_all([query])
     return log.current(spark).select("member_key", "sales", "spend")
 
 
@@ -224,8 +238,8 @@ def delivery_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Acknowledged sends joined with the topic records they name, as two streams."""
     use_utc(spark)
     log_schema = read_table(spark, data_dir, SEND_LOG_TABLE).schema
-    sends = (spark.readStream.schema(log_schema).option("pathGlobFilter", f"{SEND_LOG_TABLE}.parquet")
-             .parquet(data_dir))
+    path, options = table_stream_path(spark, data_dir, SEND_LOG_TABLE)
+    sends = spark.readStream.schema(log_schema).options(**options).parquet(path)
     joined = stateful.delivery_join(sends, _records(spark, data_dir))
     return spark.read.parquet(f"{_run(joined, 'delivery_join')}/table")
 

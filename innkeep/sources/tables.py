@@ -31,26 +31,6 @@ def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TOPIC_TABLE)
 
 
-def spread_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer partitions than task slots.
-
-    JSON decoding is CPU-bound per record.  A large topic already scans as
-    thousands of splits and is returned unchanged; a small one (a single
-    file or row group) would decode in one task, so it is hash-partitioned
-    on the record key (partition, offset) over the available slots first;
-    hashing a unique key is deterministic and needs no local sort.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots, "partition", "offset")
-
-
-def read_topic_for_decoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic, spread over the task slots when its scan is narrow."""
-    return spread_input(read_topic(spark, data_dir))
-
-
 def read_send_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SEND_LOG_TABLE)
 

@@ -77,12 +77,16 @@ def multi_grain_pipeline(records: DataFrame | Callable[[], DataFrame], sinks: Ma
     return queries
 
 
-def await_all(queries: Mapping[str, StreamingQuery] | list[StreamingQuery], timeout_s: float = 1800) -> None:
-    """Wait for queries started with an ``availableNow`` trigger; raise on failure or timeout."""
+def await_all(queries: Mapping[str, StreamingQuery] | list[StreamingQuery], timeout_s: float | None = None) -> None:
+    """Wait for queries started with an ``availableNow`` trigger; raise on failure.
+
+    There is no time limit unless ``timeout_s`` sets one.
+    """
     handles = list(queries.values()) if isinstance(queries, Mapping) else list(queries)
     for q in handles:
-        finished = q.awaitTermination(timeout_s)
-        if not finished:
+        if timeout_s is None:
+            q.awaitTermination()
+        elif not q.awaitTermination(timeout_s):
             for other in handles:
                 other.stop()
             raise TimeoutError(f"streaming query {q.id} did not finish in {timeout_s} s")

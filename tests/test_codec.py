@@ -7,7 +7,9 @@ import datetime as dt
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from innkeep.functions.codec import SALE_FIELDS, decode_sales, encode_sales
+from pyspark.sql import functions as F
+
+from innkeep.functions.codec import SALE_FIELDS, decode_sales, encode_sales, is_json_object
 
 UTC = dt.timezone.utc
 
@@ -95,3 +97,12 @@ def test_invalid_utf8_never_fails(spark):
     got = decode_sales(df).orderBy("offset").collect()
     assert got[0].roomPrice == 1 and got[0].timestamp == dt.datetime(2024, 1, 1)
     assert [got[1][f] for f in SALE_FIELDS] == [None] * 5
+
+
+def test_only_strings_and_numbers_become_text(spark):
+    # Malformed messages made up for the test.
+    texts = ['{"roomType":true,"memberEmail":["x"]}', '{"roomType":{"a":1},"memberEmail":12}', "{'roomType':'a'}"]
+    messages = spark.createDataFrame([(i, t.encode()) for i, t in enumerate(texts)], "offset int, value binary")
+    found = decode_sales(messages, keep=("offset",)).orderBy("offset").collect()
+    assert [(r.roomType, r.memberEmail) for r in found] == [(None, None), (None, "12"), (None, None)]
+    assert messages.where(is_json_object(F.col("value"))).count() == 2

@@ -13,7 +13,7 @@ def test_messages_are_parsed_once_and_scans_pruned(spark, medium_dir):
     plan = _plan(revenue.sales_hourly(spark, medium_dir))
     assert plan.count("from_json(") == 1
     scan = [line for line in plan.split("\n") if "FileScan parquet" in line][0]
-    assert "[partition#" in scan and "value#" in scan and "key#" not in scan and "topic#" not in scan
+    assert "ReadSchema: struct<value:binary>" in scan
 
 
 def test_filters_on_decoded_fields_stay_above_the_parse(spark, medium_dir):

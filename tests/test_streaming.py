@@ -9,7 +9,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from innkeep.functions.codec import encode_sale
+from innkeep.plans import streams
 from innkeep.sources.topic import RECORD_SCHEMA, TopicSpec, topic_source
+from innkeep.streaming import stateful
 from innkeep.streaming.revenue import await_all, emit_closed_windows, revenue_totals, sales_stream
 from innkeep.streaming.sinks import JdbcTable, KeyedAppendSink, ParquetTable
 
@@ -128,3 +130,20 @@ def test_upsert_log_keeps_newest_state_per_key(spark):
     log(second, 1)  # a replayed batch changes nothing
     got = {r.member_key: (r.sales, r.spend) for r in log.current(spark).collect()}
     assert got == {"a": (3, 35), "b": (2, None)}
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, small_dir, tmp_path):
+    topic = spark.read.parquet(f"{small_dir}/booking_messages.parquet")
+    topic.repartition(3).write.parquet(f"{tmp_path}/booking_messages.parquet")
+    copied = streams.topic_source_job(spark, str(tmp_path))
+    assert copied.count() == topic.count()
+    assert copied.select("partition", "offset").exceptAll(topic.select("partition", "offset")).count() == 0
+
+
+def test_session_ends_at_a_gap_of_exactly_thirty_minutes(spark):
+    # Sales made up for the edge: gaps of 30 minutes, then of one microsecond less.
+    rows = [("a@x", "2024-01-01 00:00:00", 1), ("a@x", "2024-01-01 00:30:00", 2), ("a@x", "2024-01-01 00:59:59.999999", 4)]
+    sales = spark.createDataFrame(rows, "memberEmail string, t string, roomPrice int").withColumn("timestamp", F.col("t").cast("timestamp"))
+    found = stateful.member_sessions(sales).orderBy("session_start").collect()
+    assert [(r.sales, r.spend) for r in found] == [(1, 1), (2, 6)]
+    assert str(found[0].session_end) == "2024-01-01 00:30:00"
