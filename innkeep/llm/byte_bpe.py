@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 #: Splits a text into pieces; merges never cross them.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-REMEMBERED = 200_000
-PIECES_AT_ONCE = 20_000
+REMEMBERED = 400_000
+PIECES_AT_ONCE = 25_000
 LONG_PIECE = 256
 
 _STEPS = """
