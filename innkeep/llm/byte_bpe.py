@@ -4,8 +4,9 @@ Spark deals out the texts; inside a task, DuckDB holds one row per token and
 position.  A recursive query joins neighbouring tokens with the merge table and
 contracts the leftmost pair of least rank of each piece until no pair is left.
 Decoding joins the tokens with the vocabulary and aggregates their bytes in
-order.  Each distinct piece of text is encoded once and remembered by the
-worker, in up to ``REMEMBERED`` entries.
+order.  The worker remembers pieces with their ids and bytes.  Two generations
+of up to about ``REMEMBERED`` pieces each are kept: when the newer one is full,
+the older one goes, but pieces met again in between have moved on.
 """
 
 from __future__ import annotations
@@ -25,7 +26,12 @@ from pyspark.sql import functions as F
 #: Splits a text into pieces; merges never cross them.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-REMEMBERED = 400_000
+#: What ``SPLIT`` tells apart; all other code points are kind 0.
+KINDS = {1: r"\s+", 2: r"\p{L}+", 3: r"\p{N}+"}
+SPACE = 1
+CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
+
+REMEMBERED = 300_000
 PIECES_AT_ONCE = 25_000
 LONG_PIECE = 256
 
@@ -86,6 +92,53 @@ FROM tokens JOIN vocabulary USING (id) GROUP BY piece ORDER BY piece
 """
 
 
+@lru_cache(maxsize=1)
+def _kinds() -> np.ndarray:
+    """Kind of every code point."""
+    kinds = np.zeros(0x110000, dtype=np.uint8)
+    everything = "".join(map(chr, range(len(kinds))))
+    for kind, pattern in KINDS.items():
+        for match in regex.finditer(pattern, everything):
+            kinds[match.start():match.end()] = kind
+    return kinds
+
+
+def split_pieces(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+    """All matches of ``SPLIT`` in ``texts``, one text after the other, as UTF-8.
+
+    Also returns the place of the first piece of each text, and their total.
+    A piece starts where the kind of character changes; a space joins the piece
+    behind it, and other white space before text stands alone.
+    """
+    joined = "".join(texts)
+    heads = np.cumsum([0, *map(len, texts)])
+    points = np.frombuffer(joined.encode("utf-32-le"), dtype=np.uint32)
+    n = len(points)
+    kind = _kinds()[points]
+    head = np.zeros(n + 1, dtype=bool)
+    head[heads] = True
+    start = head.copy()
+    start[1:n] |= kind[1:] != kind[:-1]
+    last = np.flatnonzero((kind[:-1] == SPACE) & (kind[1:] != SPACE) & ~head[1:n])
+    start[last] = True
+    start[last[points[last] == ord(" ")] + 1] = False
+    quotes = np.flatnonzero(start[:n] & (points == ord("'")))
+    for ending in CONTRACTIONS:
+        found = quotes[quotes + len(ending) < n]
+        for step, letter in enumerate(ending, 1):
+            found = found[(points[found + step] == ord(letter)) & ~head[found + step]]
+        start[found + 1] = False
+        start[found + len(ending) + 1] = True
+    starts = np.flatnonzero(start)
+    width = np.ones(n + 1, dtype=np.uint8)
+    for limit in (0x80, 0x800, 0x10000):
+        width[1:] += points >= limit
+    width[0] = 0
+    offsets = np.cumsum(width, dtype=np.int64)[starts]
+    pieces = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(joined.encode())])
+    return pieces, np.searchsorted(starts, heads)
+
+
 def read_ranks(path: str) -> bytes:
     """Content of a rank file: one base64 token and its rank per line."""
     with open(path, "rb") as f:
@@ -114,9 +167,8 @@ class Codec:
         self.db.register("vocabulary_in", vocabulary)
         self.db.execute("CREATE TABLE merges AS SELECT * FROM merges_in; CREATE TABLE vocabulary AS SELECT * FROM vocabulary_in")
         self.bytes = np.array([rank[bytes([b])] for b in range(256)], dtype=np.int32)
-        self.split = regex.compile(SPLIT).findall
-        self.ids: dict[str, bytes] = {}
-        self.decoded: dict[str, bytes] = {}
+        self.recent: dict[bytes, tuple[bytes, bytes]] = {}
+        self.older: dict[bytes, tuple[bytes, bytes]] = {}
 
     def tokens(self, pieces: list[bytes], sql: str) -> pa.Table:
         """Token rows of each piece: ``piece``, ``place`` and ``id``."""
@@ -135,24 +187,47 @@ class Codec:
         self.db.register("tokens", tokens)
         return [bytes.fromhex(x) for x in self.db.sql(DECODE_SQL).to_arrow_table()["bytes"].to_pylist()]
 
-    def learn(self, pieces: set[str]) -> None:
-        """Encode pieces not seen yet, then decode their ids."""
-        fresh = sorted(pieces - self.ids.keys())
-        if len(self.ids) + len(fresh) > REMEMBERED:
-            self.ids.clear()
-            self.decoded.clear()
-            fresh = sorted(pieces)
-        raw = [p.encode() for p in fresh]
-        short = [i for i, p in enumerate(raw) if len(p) <= LONG_PIECE]
+    def learn(self, pieces: list[bytes]) -> None:
+        """Encode distinct pieces, then decode their ids."""
+        short = [p for p in pieces if len(p) <= LONG_PIECE]
         groups = [(short[i:i + PIECES_AT_ONCE], ENCODE_SQL) for i in range(0, len(short), PIECES_AT_ONCE)]
-        groups += [([i], ENCODE_LONG_SQL) for i, p in enumerate(raw) if len(p) > LONG_PIECE]
+        groups += [([p], ENCODE_LONG_SQL) for p in pieces if len(p) > LONG_PIECE]
         for chosen, sql in groups:
-            tokens = self.tokens([raw[i] for i in chosen], sql)
+            tokens = self.tokens(chosen, sql)
             ids = tokens["id"].to_numpy().astype("<u4").tobytes()
             ends = (4 * np.cumsum(np.bincount(tokens["piece"].to_numpy(), minlength=len(chosen)))).tolist()
-            for i, start, end, back in zip(chosen, [0, *ends], ends, self.decode(tokens)):
-                self.ids[fresh[i]] = ids[start:end]
-                self.decoded[fresh[i]] = back
+            for piece, start, end, back in zip(chosen, [0, *ends], ends, self.decode(tokens)):
+                self.recent[piece] = ids[start:end], piece if back == piece else back  # one copy of equal bytes
+
+    def known(self, pieces: list[bytes]) -> list[tuple[bytes, bytes]]:
+        """Ids and decoded bytes of distinct pieces."""
+        if len(self.recent) > REMEMBERED:
+            self.older, self.recent = self.recent, {}
+        fresh = []
+        for piece in pieces:
+            if piece not in self.recent:
+                if piece in self.older:
+                    self.recent[piece] = self.older[piece]
+                else:
+                    fresh.append(piece)
+        self.learn(fresh)
+        return [self.recent[piece] for piece in pieces]
+
+    def encode(self, texts: list[str]) -> tuple[list[memoryview], list[memoryview]]:
+        """Ids of each text, four bytes each, and the bytes they decode to."""
+        pieces, firsts = split_pieces(texts)
+        coded = pieces.dictionary_encode()
+        known = self.known(coded.dictionary.to_pylist())
+        return tuple(_joined(pa.array(column, pa.large_binary()).take(coded.indices), firsts)
+                     for column in ([ids for ids, _ in known], [back for _, back in known]))
+
+
+def _joined(parts: pa.Array, firsts: np.ndarray) -> list[memoryview]:
+    """Neighbouring parts put together, from each of ``firsts`` to the next."""
+    _, offsets, data = parts.buffers()
+    ends = np.frombuffer(offsets, dtype=np.int64)[firsts].tolist() if len(parts) else [0] * len(firsts)
+    whole = memoryview(data or b"")
+    return [whole[a:b] for a, b in zip(ends, ends[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -167,10 +242,7 @@ def _encode(shared, with_ids: bool):
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
-                split = [codec.split(text or "") for text in part.column("text").to_pylist()]
-                codec.learn(set().union(*split))
-                ids = [b"".join(map(codec.ids.__getitem__, pieces)) for pieces in split]
-                back = (b"".join(map(codec.decoded.__getitem__, pieces)) for pieces in split)
+                ids, back = codec.encode([text or "" for text in part.column("text").to_pylist()])
                 columns = {
                     "doc_id": part.column("doc_id"), "n_tokens": pa.array([len(x) // 4 for x in ids], pa.int64()),
                     "ids_sha256": pa.array([hashlib.sha256(x).hexdigest() for x in ids]),

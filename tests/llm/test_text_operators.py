@@ -146,6 +146,16 @@ def test_mix_meets_targets(spark):
     assert got(found) == got(source_mix.mix_sources(docs.repartition(3)))
 
 
+def test_pieces_are_the_matches_of_the_pattern():
+    rng = random.Random(6)
+    signs = ["'", "s", "t", "r", "e", "v", "l", "m", "d", "S", " ", " ", "\n", "\t", "1", "½", "é", "字", "😀", "-", "\x1c", "\x85"]
+    for _ in range(1000):
+        texts = ["".join(rng.choices(signs, k=rng.choice([0, 1, 2, 5, 30]))) for _ in range(rng.randint(0, 4))]
+        pieces, firsts = byte_bpe.split_pieces(texts)
+        pieces = [p.decode() for p in pieces.to_pylist()]
+        assert [pieces[a:b] for a, b in zip(firsts, firsts[1:])] == [byte_bpe.regex.findall(byte_bpe.SPLIT, t) for t in texts]
+
+
 def test_bpe_matches_the_library_and_decodes(docs, rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     ranks = {byte_bpe.base64.b64decode(t): int(n) for t, n in map(bytes.split, byte_bpe.read_ranks(path).splitlines())}
