@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 
 from innkeep.functions.keys import member_key
 from innkeep.plans.common import DECODED_SALES_SQL, day_of, hour_of, keyed_sales, revenue_sum, sales
+from innkeep.session import checkpoint_root
 from innkeep.sources.tables import read_members
 
+KEYLESS_PARTS = 10_000
+
 
 def member_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registered members with their normalized key (null when no usable address)."""
@@ -36,10 +39,17 @@ def member_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach the member id to each sale by normalized address.
 
     The member side is one row per key, so the join's only skew is the sales
-    side of a hot key, which adaptive execution splits across tasks.
+    side.  Adaptive execution splits a hot key across tasks, which it can only do
+    when no aggregate sits between the shuffle and the join; the member side is
+    therefore checkpointed first.  Sales without a key match nobody and are
+    spread over ``KEYLESS_PARTS`` join keys.
     """
+    checkpoint_root(spark)
+    known = member_by_key(spark, data_dir).withColumn("part", F.lit(0).cast("bigint")).checkpoint()
     df = sales(spark, data_dir, ("memberEmail",)).withColumn("member_key", member_key(F.col("memberEmail")))
-    return (df.join(member_by_key(spark, data_dir), "member_key", "left")
+    spread = F.pmod(F.xxhash64("partition", "offset"), F.lit(KEYLESS_PARTS))
+    df = df.withColumn("part", F.when(F.col("member_key").isNull(), spread).otherwise(0))
+    return (df.join(known, ["member_key", "part"], "left")
             .select("partition", "offset", "member_key", "member_id"))
 
 
@@ -179,7 +189,8 @@ def member_segments_kmeans(spark: SparkSession, data_dir: str, k: int = 4, seed:
              .agg(F.count(F.lit(1)).alias("n")))
     preferred = rooms.groupBy("member_key").agg(
         F.min_by("room", F.struct(-F.col("n"), F.col("room"))).alias("preferred_room_type"))
-    features = per_key.join(preferred, "member_key")
+    checkpoint_root(spark)
+    features = per_key.join(preferred, "member_key").checkpoint()  # every stage of the pipeline reads them
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="preferred_room_type", outputCol="room_ix", handleInvalid="keep"),
         OneHotEncoder(inputCols=["room_ix"], outputCols=["room_vec"]),

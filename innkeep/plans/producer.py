@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from innkeep.functions.calendar import adjusted_volume
 from innkeep.functions.codec import encode_sale
+from innkeep.operators.delivery import value_digest
 from innkeep.plans.common import DECODED_SALES_SQL, hour_of, sales
 from innkeep.session import scratch_path, use_utc
 from innkeep.sources.tables import read_batches, read_catalog, read_demand, read_send_log, read_topic
@@ -52,12 +53,14 @@ def failed_send_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     Failures are a small part of all sends, so their distinct values drive
     the lookups: the topic and the acknowledged sends are semi-joined against
     them (adaptive execution broadcasts the failed values when they are few),
-    instead of taking the distinct values of the whole topic.
+    instead of taking the distinct values of the whole topic.  Digests stand
+    for the values, so no message bytes are shuffled.
     """
-    log = sends(spark, data_dir, "acked_at", "error", "value")
+    digest = value_digest("value").alias("value")
+    log = sends(spark, data_dir, "acked_at", "error", "value").select("acked_at", "error", digest)
     failed = log.where(F.col("acked_at").isNull())
     failed_values = failed.select("value").distinct()
-    landed = (read_topic(spark, data_dir).select("value").join(failed_values, "value", "left_semi")
+    landed = (read_topic(spark, data_dir).select(digest).join(failed_values, "value", "left_semi")
               .distinct().withColumn("landed_anyway", F.lit(True)))
     acked = (log.where(F.col("acked_at").isNotNull()).select("value").join(failed_values, "value", "left_semi")
              .distinct().withColumn("retried", F.lit(True)))

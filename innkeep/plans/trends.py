@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from innkeep.functions import calendar
 from innkeep.plans.common import DECODED_SALES_SQL, day_of, hour_of, revenue_sum, sales
+from innkeep.session import checkpoint_root
 
 _SERIES_FIELDS = ("roomType", "roomPrice", "timestamp")
 
@@ -279,6 +280,8 @@ def booking_volume_anomaly_model(spark: SparkSession, data_dir: str, z_limit: fl
     df = with_canonical_type(df, catalog_dim(spark, data_dir)).where(F.col("room_type").isNotNull())
     counts = df.groupBy(hour_of("timestamp").alias("hour"), "room_type").agg(
         F.count(F.lit(1)).cast("double").alias("bookings"))
+    checkpoint_root(spark)
+    counts = counts.checkpoint()  # small, and read four times below
     lo = counts.select(F.min("hour")).scalar()
     hi = counts.select(F.max("hour")).scalar()
     # Every hour of the span for every room type seen: one generated run per type.

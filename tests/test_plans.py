@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from innkeep.plans import catalog, members, revenue, trends
+from innkeep.plans import catalog, members, producer, revenue, trends
 
 
 def _plan(df) -> str:
@@ -46,3 +46,26 @@ def test_duplicate_values_shuffle_digests_first(spark, medium_dir):
     plan = _plan(topic_audit.duplicate_value_report(spark, medium_dir))
     assert "LeftSemi" in plan
     assert "HashAggregate" in plan and "md5(value" in plan
+
+
+def test_delivery_jobs_shuffle_digests_only(spark, medium_dir):
+    plan = _plan(producer.delivery_report(spark, medium_dir))
+    assert "sha2(value" in plan and "hashpartitioning(value" not in plan
+
+
+def test_hot_member_is_split_across_tasks(spark, medium_dir, tmp_path):
+    for table in ("booking_messages", "members"):
+        spark.read.parquet(f"{medium_dir}/{table}.parquet").repartition(8).write.parquet(f"{tmp_path}/{table}.parquet")
+    low = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+           "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+           "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2", "spark.sql.files.maxPartitionBytes": "64k"}
+    before = {key: spark.conf.get(key) for key in low}
+    try:
+        for key, value in low.items():
+            spark.conf.set(key, value)
+        matched = members.member_match(spark, str(tmp_path))
+        matched.collect()
+        assert "skew=true" in _plan(matched)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

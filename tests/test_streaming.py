@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from innkeep.functions.codec import encode_sale
@@ -147,3 +148,11 @@ def test_session_ends_at_a_gap_of_exactly_thirty_minutes(spark):
     found = stateful.member_sessions(sales).orderBy("session_start").collect()
     assert [(r.sales, r.spend) for r in found] == [(1, 1), (2, 6)]
     assert str(found[0].session_end) == "2024-01-01 00:30:00"
+
+
+def test_only_a_missing_table_counts_as_missing(spark):
+    driver = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    path = tempfile.mkdtemp(prefix="derby-") + "/db"
+    assert JdbcTable(f"jdbc:derby:{path};create=true", "ABSENT", driver).read(spark) is None
+    with pytest.raises(Exception, match="not found"):
+        JdbcTable(f"jdbc:derby:{path}-absent", "ABSENT", driver).read(spark)
