@@ -21,11 +21,12 @@ from innkeep.sources.tables import read_table
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a language: null texts and texts without letters.
 
-    The predicted language replaces a missing one.
+    The predicted language replaces a missing one.  Where no document has a
+    label to learn from, it is ``und``.
     """
     columns = docs.columns
-    given = docs.select(F.struct(*columns).alias("row"), "text")
-    known = language_id.predict(given, language_id.fit(docs), ("row",)).where(F.col("lang_pred") != language_id.UNKNOWN)
+    given = docs.where(language_id.has_letters("text")).select(F.struct(*columns).alias("row"), "text")
+    known = language_id.predict(given, language_id.fit(docs), ("row",))
     return known.select("row.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(columns)
 
 

@@ -169,7 +169,7 @@ def _predict(net):
                         waiting = 0
             if held:
                 score()
-            known = total.any(axis=1)
+            known = batch.column("letters").to_numpy(zero_copy_only=False) & (model is not None)
             odds = np.exp(total - total.max(axis=1, keepdims=True))
             odds /= odds.sum(axis=1, keepdims=True)
             names = [model.labels[k] if ok else UNKNOWN for k, ok in zip(odds.argmax(axis=1), known)]
@@ -179,6 +179,11 @@ def _predict(net):
     return run
 
 
+def has_letters(text: str) -> Column:
+    """Whether the column ``text`` holds a letter of any script; false for null."""
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+
+
 def predict(docs: DataFrame, net: ByteNet | None, columns: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Language of every whole text: ``columns``, then ``lang_pred`` and ``score``.
 
@@ -186,8 +191,7 @@ def predict(docs: DataFrame, net: ByteNet | None, columns: tuple[str, ...] = ("d
     without a letter are ``und`` with score 0, as is everything without a
     network.  One row per input row; ``columns`` names what is carried along.
     """
-    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     shared = docs.sparkSession.sparkContext.broadcast(net)
-    given = docs.select(F.struct(*columns).alias("carried"), "text", letters.alias("letters"))
+    given = docs.select(F.struct(*columns).alias("carried"), "text", has_letters("text").alias("letters"))
     schema = StructType([given.schema["carried"], StructField("lang_pred", StringType()), StructField("score", DoubleType())])
     return given.mapInArrow(_predict(shared), schema).select("carried.*", "lang_pred", "score")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import corpus_pipeline
 
 
@@ -9,3 +11,11 @@ def test_all_stages(spark, small_dir):
     out = corpus_pipeline.run(spark, small_dir)
     assert out.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"]
     assert out.count() > 100 and out.where("n_tokens != size(ids)").count() == 0
+
+
+@pytest.mark.parametrize("label", ["en", None])
+def test_one_language_or_none_keeps_texts_with_letters(spark, label):
+    made = [(i, f"some words {i}", label) for i in range(20)] + [(20, "12 34", label), (21, None, label)]
+    docs = spark.createDataFrame(made, "doc_id bigint, text string, lang string")
+    kept = corpus_pipeline.identify_language(spark, docs, "").collect()
+    assert sorted(tuple(r) for r in kept) == [(i, text, label or "und") for i, text, _ in made[:20]]
