@@ -32,9 +32,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
-    kept = (jaccard_join.near_duplicates(docs).where("doc_id <=> component_id")
-            .select(F.col("doc_id").alias("kept_id")).distinct())
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id"])
+    return jaccard_join.without_near_duplicates(docs)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,10 +42,15 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or leave out documents until every source has its target weight."""
-    copies = (source_mix.mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias("taken_id"))
-              .agg(F.max("copies").alias("copies")))
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("taken_id")))
+    """Repeat or leave out documents until every source has its target weight.
+
+    Documents are told apart by a hash of all their columns, since ids can be
+    null or shared.
+    """
+    row = F.xxhash64(*docs.columns)
+    copies = (source_mix.mix_sources(docs.withColumn("doc_id", row)).where("copies > 0")
+              .groupBy(F.col("doc_id").alias("taken")).agg(F.max("copies").alias("copies")))
+    taken = docs.join(copies, row == F.col("taken"))
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
 
 

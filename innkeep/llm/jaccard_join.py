@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from innkeep.llm.components import components, saved
 from innkeep.llm.grouped import key_groups, local_roots
+from innkeep.llm.repeats import row_key, with_row_key
 from innkeep.llm.rolling import prefix_sums, scramble, span_hashes, text_bytes, word_hashes
 
 MISS = 2e-8
@@ -95,8 +96,8 @@ def _describe(width: int, percent: int):
                 classes.append(class_of(found))
                 keys.append(filter_keys(found, *shape) if len(found) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()),
-                 pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "class", "keys"])
+                [batch.column("row"), batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()),
+                 pa.array(keys, pa.list_(pa.int64()))], ["row", "doc_id", "n_shingles", "class", "keys"])
     return run
 
 
@@ -129,7 +130,7 @@ def _verify(width: int, percent: int):
             for text, name in zip(group.column("text"), group.column("class").to_pylist()):
                 if name not in sets:
                     found = shingles(text_bytes(text), width)
-                    if class_of(found) == name:  # rows that repeat an id may hold other texts
+                    if class_of(found) == name:  # another text may have the same row key
                         sets[name] = found
             names = np.array(list(sets), dtype=np.int64)
             if len(names) < 2:
@@ -151,35 +152,59 @@ def _tiles(clusters: DataFrame) -> DataFrame:
                     F.xxhash64("root", F.least("block", "other"), F.greatest("block", "other")).alias("tile")))
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Label each document with the smallest id of its group of near-duplicates.
+def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``row`` (see ``with_row_key``), ``doc_id``, ``n_shingles`` and ``group`` of each document.
 
-    ``docs`` needs ``doc_id`` (bigint) and ``text``.  Documents link when their
-    distinct ``width``-word shingles have a Jaccard similarity of at least
-    ``percent`` per cent, which must be 80 or more.
-
-    Returns one row per input row: ``doc_id``, ``n_shingles`` and
-    ``component_id``.  Null and wordless texts have no shingles and stay alone.
-    Repeated rows are kept and share a component.  Other columns are ignored.
+    ``group`` names the near-duplicates of a document and is null without words.
     """
     spark = docs.sparkSession
-    docs = docs.select("doc_id", "text")
+    docs = with_row_key(docs)
     rows = saved(docs.mapInArrow(
-        _describe(width, percent), "doc_id bigint, n_shingles bigint, class bigint, keys array<bigint>"))
+        _describe(width, percent), "row bigint, doc_id bigint, n_shingles bigint, class bigint, keys array<bigint>"))
     classes = saved(rows.where("class is not null").groupBy("class")
-                    .agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys")))
+                    .agg(F.min("row").alias("row"), F.first("keys").alias("keys")))
     keyed = classes.select("class", F.explode("keys").alias("key"))
     stars = saved(keyed.groupBy("key").agg(F.min("class").alias("hub"), F.count("*").alias("n"))
                   .where("n > 1").select("key", "hub"))
     candidates = keyed.join(stars, "key").select(F.col("class").alias("a"), F.col("hub").alias("b"))
-    tiles = _tiles(components(candidates)).join(classes.select("class", "doc_id"), "class")
+    tiles = _tiles(components(candidates)).join(classes.select("class", "row"), "class")
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    links = (docs.join(saved(tiles), docs["doc_id"].eqNullSafe(tiles["doc_id"])).select("tile", "class", "text")
+    links = (docs.join(saved(tiles), "row").select("tile", "class", "text")
              .repartition(parts, "tile").sortWithinPartitions("tile")
              .mapInArrow(_verify(width, percent), "a bigint, b bigint"))
     roots = components(links)
-    labelled = saved(rows.join(roots, rows["class"] == roots["node"], "left")
-                     .select("doc_id", "n_shingles", F.coalesce("root", "class").alias("group")))
+    return saved(rows.join(roots, rows["class"] == roots["node"], "left")
+                 .select("row", "doc_id", "n_shingles", F.coalesce("root", "class").alias("group")))
+
+
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Label each document with the smallest id of its group of near-duplicates.
+
+    ``docs`` needs ``doc_id`` (bigint) and ``text``.  Documents link when their
+    distinct ``width``-word shingles have a Jaccard similarity of at least
+    ``percent`` per cent, which must be 80 or more.
+
+    Returns one row per input row: ``doc_id``, ``n_shingles`` and
+    ``component_id``.  Null and wordless texts have no shingles and stay alone.
+    Repeated rows are kept and share a component.  Other columns are ignored.
+    """
+    labelled = _grouped(docs, width, percent)
     least = saved(labelled.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("least")))
     return (labelled.join(least, "group", "left")
             .select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id")))
+
+
+def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """One row of ``docs`` for each group of near-duplicates, that with the smallest id.
+
+    Groups are those of ``near_duplicates``.  They depend on the texts alone, so
+    different texts stay even where they share an id or have none (a null id
+    counts as the largest).  All null and wordless texts stay.
+    """
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row"))
+    kept = (_grouped(docs, width, percent).where("group is not null").groupBy("group").agg(first.alias("first"))
+            .select(F.col("first.row").alias("row")))
+    worded = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    whole = F.struct(*docs.columns).alias("whole")
+    chosen = docs.where(worded).select(row_key().alias("row"), whole).join(kept, "row", "left_semi").dropDuplicates(["row"])
+    return chosen.select("whole.*").union(docs.where(~worded))

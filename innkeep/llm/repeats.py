@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from innkeep.llm.components import saved
@@ -82,9 +82,14 @@ def _list_windows(sums_of: Callable, window: int):
     return run
 
 
+def row_key() -> Column:
+    """A hash of id and text that a second scan finds again."""
+    return F.xxhash64("doc_id", "text")
+
+
 def with_row_key(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``row``, a hash of id and text that a second scan finds again."""
-    return docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text")
+    """``row`` (see ``row_key``), ``doc_id`` and ``text`` of ``docs``."""
+    return docs.select(row_key().alias("row"), "doc_id", "text")
 
 
 def repeated_windows(docs: DataFrame, sums_of: Callable, window: int, reach: int, earlier: bool) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
@@ -19,3 +21,21 @@ def test_one_language_or_none_keeps_texts_with_letters(spark, label):
     docs = spark.createDataFrame(made, "doc_id bigint, text string, lang string")
     kept = corpus_pipeline.identify_language(spark, docs, "").collect()
     assert sorted(tuple(r) for r in kept) == [(i, text, label or "und") for i, text, _ in made[:20]]
+
+
+def test_texts_without_an_id_of_their_own_are_no_duplicates(spark):
+    texts = [" ".join(f"w{i}x{k}" for k in range(30)) for i in range(12)]
+    made = [(None, t) for t in texts[:6]] + [(7, t) for t in texts[6:]]
+    copies = [(None, texts[0]), (3, texts[1]), (9, texts[7]), (7, texts[8])]
+    blank = [(None, None), (None, " "), (7, " "), (7, " ")]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in made + copies + blank], "doc_id bigint, text string, source string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    want = [(3 if t == texts[1] else i, t) for i, t in made] + blank
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter(want)
+
+
+def test_mix_tells_documents_without_an_id_apart(spark):
+    made = [(None, " ".join(f"w{i}x{k}" for k in range(20)), "abc"[i % 3]) for i in range(300)]
+    docs = spark.createDataFrame(made, "doc_id bigint, text string, source string")
+    taken = Counter(r.source for r in corpus_pipeline.mix_sources(spark, docs, "").collect())
+    assert taken == {"a": 50, "b": 100, "c": 150}
