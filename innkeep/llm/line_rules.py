@@ -2,9 +2,9 @@
 
 Lines are normalised and hashed, and the distinct documents of a host that
 hold a line are counted; exact copies count as one document.  Lines above the
-limits are boilerplate: their share of the text is taken away, and a document
-left with too few words is rejected.  Everything is a DataFrame expression, so no row
-leaves the JVM.
+limits are boilerplate: they are cut out of the text, and a document left with
+too few words is rejected.  Everything is a DataFrame expression, so no row leaves
+the JVM.
 """
 
 from __future__ import annotations
@@ -61,10 +61,20 @@ def _lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACE_CHARS)) != "")
 
 
-def _line_records(lines: Column) -> Column:
-    """Hash of each line without case and outer spaces, and its length."""
-    return F.transform(lines, lambda line: F.struct(
-        F.xxhash64(F.lower(F.btrim(line, F.lit(SPACE_CHARS)))).alias("line"), F.length(line).alias("chars")))
+def _line_records(text: Column) -> Column:
+    """Place, hash (without case and outer spaces), words and length of each line with words."""
+    records = F.transform(F.split(text, "\n"), lambda line, i: F.struct(
+        i.alias("place"), F.xxhash64(F.lower(F.btrim(line, F.lit(SPACE_CHARS)))).alias("line"),
+        F.size(words(line)).alias("words"), F.length(line).alias("chars")))
+    return F.filter(records, lambda r: r["words"] > 0)
+
+
+def _without(text: Column, places: Column) -> Column:
+    """``text`` without the lines at ``places``."""
+    def rest(lines: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
+        return F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
+    return let(F.split(text, "\n"), rest)
 
 
 def quality_rules(docs: DataFrame, host: str = "source") -> DataFrame:
@@ -73,34 +83,36 @@ def quality_rules(docs: DataFrame, host: str = "source") -> DataFrame:
     ``docs`` needs ``doc_id``, ``text`` and the column named by ``host``.
     Returns one row per input row: ``doc_id``, ``n_words``, ``word_chars``,
     ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``, ``base_failed`` (under
-    50 words, or over half of them in repeated three-word windows), ``kept`` and
-    ``boilerplate`` (share of the text in lines above the limits).  A line is above them
-    when over 10 documents and over 5 per cent of its host's documents hold it.
+    50 words, or over half of them in repeated three-word windows), ``kept`` (not
+    failed, and 50 words are left), ``boilerplate`` (share of the text in lines above
+    the limits) and ``text`` without those lines.  A line is above them when over 10 documents and over 5 per cent of its host's documents hold it.
     A null text has no words and fails; null hosts form one host.
     """
     text = F.coalesce("text", F.lit(""))
-    measured = docs.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce(host, F.lit("")).alias("host"),
-        F.xxhash64("text").alias("content"),
+    # A second scan finds the key again; rows that share it are equal.
+    keyed = docs.select("doc_id", "text", F.coalesce(host, F.lit("")).alias("host")).withColumn("row", F.xxhash64("doc_id", "text", "host"))
+    listed = saved(keyed.select("row", "host", F.xxhash64("text").alias("content"), _line_records(text).alias("records")))
+    lines = listed.select("row", "host", "content", F.explode("records").alias("r")).select("row", "host", "content", "r.*")
+    hosts = listed.groupBy("host").agg(F.count("*").alias("docs"))
+    common = (lines.select("host", "line", "content").distinct().groupBy("host", "line").count()
+              .where(F.col("count") > MIN_LINE_DOCS).join(hosts, "host")
+              .where(F.col("count") > MIN_LINE_SHARE * F.col("docs")).select("host", "line"))
+    gone = (lines.join(saved(common), ["host", "line"]).groupBy("row")
+            .agg(F.collect_set(F.struct("place", "words", "chars")).alias("gone")))
+    measured = keyed.join(saved(gone), "row", "left").select(
+        "doc_id", "text", "gone",
         let(words(text), lambda w: F.struct(
             F.size(w).cast("bigint").alias("n_words"),
             F.length(F.array_join(w, "")).cast("bigint").alias("word_chars"),
             repeated_words(w).alias("n_repeat_words"))).alias("m"),
         F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("bigint").alias("n_symbols"),
-        let(_lines(text), lambda found: F.struct(
-            (F.size(found) - F.size(F.array_distinct(found))).cast("bigint").alias("n_dup_lines"),
-            _line_records(found).alias("records"))).alias("l"), F.length(text).alias("n_chars"))
-    measured = saved(measured.select("row", "doc_id", "host", "content", "m.*", "n_symbols", "l.*", "n_chars"))
-    lines = measured.select("row", "host", "content", F.explode("records").alias("r")).select("row", "host", "content", "r.*")
-    hosts = measured.groupBy("host").agg(F.count("*").alias("docs"))
-    common = (lines.select("host", "line", "content").distinct().groupBy("host", "line").count()
-              .where(F.col("count") > MIN_LINE_DOCS).join(hosts, "host")
-              .where(F.col("count") > MIN_LINE_SHARE * F.col("docs")).select("host", "line"))
-    removed = lines.join(saved(common), ["host", "line"]).groupBy("row").agg(F.sum("chars").alias("removed"))
+        let(_lines(text), lambda found: (F.size(found) - F.size(F.array_distinct(found))).cast("bigint")).alias("n_dup_lines"))
+    measured = measured.select("doc_id", "text", "gone", "m.*", "n_symbols", "n_dup_lines")
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
-    share = F.coalesce(F.col("removed") / F.col("n_chars"), F.lit(0.0))
-    return (measured.join(removed, "row", "left").withColumn("boilerplate", share)
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                    failed.alias("base_failed"),
-                    (~failed & (F.col("n_words") * (1 - F.col("boilerplate")) >= MIN_WORDS)).alias("kept"), "boilerplate"))
+    removed = lambda part: F.coalesce(F.aggregate("gone", F.lit(0), lambda total, line: total + line[part]), F.lit(0))
+    return measured.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+        (~failed & (F.col("n_words") - removed("words") >= MIN_WORDS)).alias("kept"),
+        (removed("chars") / F.greatest(F.length(text), F.lit(1))).alias("boilerplate"),
+        F.when(F.col("gone").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("gone.place"))).alias("text"))

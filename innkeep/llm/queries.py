@@ -42,7 +42,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quality measures and verdict of every document."""
+    """Quality measures, verdict and text without boilerplate of every document."""
     return line_rules.quality_rules(read_table(spark, data_dir, "documents"))
 
 

@@ -123,7 +123,7 @@ def test_quality_measures(docs, rows):
         want[row[0], len(w), sum(map(len, w)), sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)),
              len(again), len(w) < 50 or 2 * len(again) > len(w)] += 1
     found = line_rules.quality_rules(docs)
-    assert got(found.drop("kept", "boilerplate")) == want
+    assert got(found.drop("kept", "boilerplate", "text")) == want
     assert found.where("kept and base_failed").count() == 0
 
 
@@ -134,6 +134,17 @@ def test_lines_that_a_host_repeats(spark):
     assert {r.doc_id for r in line_rules.quality_rules(docs).where("kept").collect()} == set(range(0, 40, 2))
 
 
+def test_pages_made_of_repeated_lines_are_rejected(spark):
+    menu = [f"{a}{b}{c}{d}" for a in "abcde" for b in "fghij" for c in "klmn" for d in "opq"]
+    own = [" ".join(words(60, 200 + i)) for i in range(12)]
+    texts = ["\n\n".join(menu) + f"\n{i}" for i in range(12)] + [f"{menu[0]}\n\n{t}\n {menu[1].upper()}\nend {i}" for i, t in enumerate(own)]
+    docs = spark.createDataFrame([(i, t, "host") for i, t in enumerate([*texts, texts[12]])], "doc_id bigint, text string, source string")
+    found = {r.doc_id: r for r in line_rules.quality_rules(docs).collect()}
+    assert [i for i in found if found[i].kept] == [i for i in found if i >= 12]
+    assert all(found[i].text == "\n" * 299 + f"{i}" for i in range(12))
+    assert all(found[i + 12].text == f"\n{t}\nend {i}" for i, t in enumerate(own)) and found[24].text == found[12].text
+
+
 def test_mix_meets_targets(spark):
     docs = spark.createDataFrame([(i, "w " * (1 + i % 9), "abcd"[i % 4] if i % 7 else None) for i in range(4000)] + [(None, None, "e")],
                                  "doc_id bigint, text string, source string")
