@@ -1,9 +1,9 @@
 """Quality rules: drop documents made of noise or of lines that a host repeats.
 
 Lines are normalised and hashed, and the distinct documents of a host that
-hold a line are counted; exact copies count as one document.  Lines above the
-limits are boilerplate: they are cut out of the text, and a document left with
-too few words is rejected.  Everything is a DataFrame expression, so no row leaves
+hold a line are counted; exact copies count as one document.  Lines above a limit,
+the same for hosts of any size, are boilerplate: they are cut out of the text, and
+a document left with too few words is rejected.  Everything is a DataFrame expression, so no row leaves
 the JVM.
 """
 
@@ -19,7 +19,6 @@ from innkeep.llm.components import saved
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MIN_LINE_DOCS = 10
-MIN_LINE_SHARE = 0.05
 
 SPACE_CHARS = " \t\n\x0b\f\r"
 
@@ -61,12 +60,12 @@ def _lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACE_CHARS)) != "")
 
 
-def _line_records(text: Column) -> Column:
-    """Place, hash (without case and outer spaces), words and length of each line with words."""
-    records = F.transform(F.split(text, "\n"), lambda line, i: F.struct(
-        i.alias("place"), F.xxhash64(F.lower(F.btrim(line, F.lit(SPACE_CHARS)))).alias("line"),
-        F.size(words(line)).alias("words"), F.length(line).alias("chars")))
-    return F.filter(records, lambda r: r["words"] > 0)
+def _line_hashes(text: Column, host: Column) -> Column:
+    """Hash of each line of a host, without case and outer spaces; null for blank lines."""
+    def named(line: Column) -> Column:
+        bare = F.btrim(line, F.lit(SPACE_CHARS))
+        return F.when(bare != "", F.xxhash64(host, F.lower(bare)))
+    return F.transform(F.split(text, "\n"), named)
 
 
 def _without(text: Column, places: Column) -> Column:
@@ -84,35 +83,34 @@ def quality_rules(docs: DataFrame, host: str = "source") -> DataFrame:
     Returns one row per input row: ``doc_id``, ``n_words``, ``word_chars``,
     ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``, ``base_failed`` (under
     50 words, or over half of them in repeated three-word windows), ``kept`` (not
-    failed, and 50 words are left), ``boilerplate`` (share of the text in lines above
-    the limits) and ``text`` without those lines.  A line is above them when over 10 documents and over 5 per cent of its host's documents hold it.
+    failed, and 50 words are left), ``boilerplate`` (share of the text in
+    boilerplate lines) and ``text`` without those lines.  A line is boilerplate
+    when over 10 distinct texts of its host hold it.
     A null text has no words and fails; null hosts form one host.
     """
     text = F.coalesce("text", F.lit(""))
     # A second scan finds the key again; rows that share it are equal.
     keyed = docs.select("doc_id", "text", F.coalesce(host, F.lit("")).alias("host")).withColumn("row", F.xxhash64("doc_id", "text", "host"))
-    listed = saved(keyed.select("row", "host", F.xxhash64("text").alias("content"), _line_records(text).alias("records")))
-    lines = listed.select("row", "host", "content", F.explode("records").alias("r")).select("row", "host", "content", "r.*")
-    hosts = listed.groupBy("host").agg(F.count("*").alias("docs"))
-    common = (lines.select("host", "line", "content").distinct().groupBy("host", "line").count()
-              .where(F.col("count") > MIN_LINE_DOCS).join(hosts, "host")
-              .where(F.col("count") > MIN_LINE_SHARE * F.col("docs")).select("host", "line"))
-    gone = (lines.join(saved(common), ["host", "line"]).groupBy("row")
-            .agg(F.collect_set(F.struct("place", "words", "chars")).alias("gone")))
+    listed = saved(keyed.select("row", F.xxhash64("text").alias("content"), _line_hashes(text, F.col("host")).alias("lines")))
+    lines = listed.select("row", "content", F.posexplode("lines").alias("place", "line")).where("line is not null")
+    common = (lines.select("line", "content").distinct().groupBy("line").count()
+              .where(F.col("count") > MIN_LINE_DOCS).select("line"))
+    gone = lines.join(saved(common), "line").groupBy("row").agg(F.collect_set("place").alias("gone"))
+    left = F.when(F.col("gone").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("gone")))
     measured = keyed.join(saved(gone), "row", "left").select(
-        "doc_id", "text", "gone",
+        "doc_id", "text", "gone", left.alias("left"),
         let(words(text), lambda w: F.struct(
             F.size(w).cast("bigint").alias("n_words"),
             F.length(F.array_join(w, "")).cast("bigint").alias("word_chars"),
             repeated_words(w).alias("n_repeat_words"))).alias("m"),
         F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("bigint").alias("n_symbols"),
         let(_lines(text), lambda found: (F.size(found) - F.size(F.array_distinct(found))).cast("bigint")).alias("n_dup_lines"))
-    measured = measured.select("doc_id", "text", "gone", "m.*", "n_symbols", "n_dup_lines")
+    measured = measured.select("doc_id", "text", "gone", "left", "m.*", "n_symbols", "n_dup_lines")
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
-    removed = lambda part: F.coalesce(F.aggregate("gone", F.lit(0), lambda total, line: total + line[part]), F.lit(0))
+    n_left = F.when(F.col("gone").isNull(), F.col("n_words")).otherwise(F.size(words(F.col("left"))))
+    chars = lambda name: F.length(F.replace(F.col(name), F.lit("\n"), F.lit("")))
+    share = F.when(F.col("gone").isNull(), 0.0).otherwise((chars("text") - chars("left")) / F.length("text"))
     return measured.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
-        (~failed & (F.col("n_words") - removed("words") >= MIN_WORDS)).alias("kept"),
-        (removed("chars") / F.greatest(F.length(text), F.lit(1))).alias("boilerplate"),
-        F.when(F.col("gone").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("gone.place"))).alias("text"))
+        (~failed & (n_left >= MIN_WORDS)).alias("kept"), share.alias("boilerplate"), F.col("left").alias("text"))

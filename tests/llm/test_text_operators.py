@@ -145,6 +145,13 @@ def test_pages_made_of_repeated_lines_are_rejected(spark):
     assert all(found[i + 12].text == f"\n{t}\nend {i}" for i, t in enumerate(own)) and found[24].text == found[12].text
 
 
+def test_boilerplate_does_not_depend_on_the_size_of_a_host(spark):
+    texts = [f"page {i}" + "\nall rights reserved" * (i < 11) + "\nread more" * (i < 10) for i in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts + texts[:1] * 50)), "doc_id bigint, text string").withColumn("source", F.lit("host"))
+    found = {r.text for r in line_rules.quality_rules(docs).collect()}
+    assert found == {f"page {i}" + "\nread more" * (i < 10) for i in range(300)}
+
+
 def test_mix_meets_targets(spark):
     docs = spark.createDataFrame([(i, "w " * (1 + i % 9), "abcd"[i % 4] if i % 7 else None) for i in range(4000)] + [(None, None, "e")],
                                  "doc_id bigint, text string, source string")
