@@ -7,8 +7,8 @@ and 4 add two tables), so a response is a sum of look-ups.  A text of any
 length is cut into windows, and the log-probabilities of all its windows are
 averaged by their length.
 
-Training needs about ``SAMPLE`` labelled texts, chosen by a hash of their id, and
-the first windows of each.
+Training needs about ``SAMPLE`` labelled texts, as many of each language where it
+has them, and ``SPAN`` characters from anywhere in each.
 """
 
 from __future__ import annotations
@@ -23,11 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from innkeep.llm.rolling import text_bytes
-from innkeep.llm.sampling import about
+from innkeep.llm.sampling import about_each
 
 WINDOW = 256
 FILTERS = 8
 SAMPLE = 6000
+LEAST_OF_LANGUAGE = 100
+SPAN = 8 * WINDOW
 STEPS = 800
 BATCH = 128
 WINDOWS_AT_ONCE = 512
@@ -128,14 +130,17 @@ def train(texts: list[bytes], labels: list[str], seed: int = 11) -> ByteNet:
 def fit(docs: DataFrame, usable: Column | None = None, sample: int = SAMPLE) -> ByteNet | None:
     """Train on about ``sample`` texts of ``docs`` with a label in ``lang``.
 
+    Languages have equal parts in the sample, so a rare one is learnt too.
     ``usable`` selects the rows that may be learnt from.  Returns null when no
     row has both a text and a label.
     """
     labelled = docs.where("text is not null and lang is not null and length(text) > 0")
     if usable is not None:
         labelled = labelled.where(usable)
-    rows = (about(labelled, sample, F.col("doc_id"))
-            .select("lang", F.substring("text", 1, 8 * WINDOW).alias("text")).collect())
+    name = F.xxhash64("doc_id", "text")
+    start = F.pmod(F.xxhash64(F.lit("start"), name), F.greatest(F.length("text") - SPAN + 1, F.lit(1))).cast("int") + 1
+    rows = (about_each(labelled.select("doc_id", "text", "lang"), sample, LEAST_OF_LANGUAGE, "lang", name)
+            .select("lang", F.substring("text", start, F.lit(SPAN)).alias("text")).collect())
     rows.sort()
     return train([r.text.encode() for r in rows], [r.lang for r in rows]) if rows else None
 

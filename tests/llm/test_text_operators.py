@@ -212,6 +212,15 @@ def test_languages(spark):
     assert {r.lang_pred for r in language_id.predict(docs, language_id.fit(docs.limit(0))).collect()} == {"und"}
 
 
+def test_languages_are_learnt_from_rare_ones_and_whole_texts(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "train", lambda texts, labels: list(zip(labels, texts)))
+    made = [(i, "header " * 600 + "body " * 6000, "aa") for i in range(2000)] + [(None, f"rare {i}", "bb") for i in range(5)]
+    seen = language_id.fit(spark.createDataFrame(made, "doc_id bigint, text string, lang string"), sample=200)
+    assert sorted(t for k, t in seen if k == "bb") == [f"rare {i}".encode() for i in range(5)]
+    common = [t for k, t in seen if k == "aa"]
+    assert 50 < len(common) < 150 and sum(b"body" in t for t in common) > len(common) / 2
+
+
 def test_toxicity(spark):
     calm = [" ".join(words(60, i)) for i in range(120)]
     texts = [t + (" you m0ron, idiоt" if i % 3 == 0 else "") for i, t in enumerate(calm)]
