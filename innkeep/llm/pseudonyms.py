@@ -20,7 +20,7 @@ EMAIL = r"(?<![\w.+%-])[\w.+%-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 SECRET = (r"\bAKIA[0-9A-Z]{16}\b|(?<![A-Za-z])(?i:password|passwd|token|secret|api[_-]?key)\s{0,2}[=:]\s{0,2}"
           r"(?:\"[^\"\s]{8,}\"|'[^'\s]{8,}'|[^\s\"']{8,})")
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
-PHONE = r"(?<![\w+])\+?\d{1,3}[ .-]?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<![\w+(])\(?\d{3}\)?[ .-]\d{3}[.-]\d{4}(?!\d)|(?<![\w+])\+\d{8,15}(?!\d)"
+PHONE = r"(?<![\w+])\+?\d{1,3}[ .-]?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<![\w+(])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)|(?<![\w+])\+\d(?:[ .-]?\d|[ .-]?\(\d{1,4}\)){7,14}(?!\d)"
 SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 DATE = r"(?<![\w/.-])(?:\d{4}-\d{2}-\d{2}|\d{2}[/.]\d{2}[/.]\d{4})(?![\w/-])"
 CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
@@ -90,7 +90,10 @@ def _address(found: Column, key: str) -> Column:
 
 
 def _date(found: Column, key: str) -> Column:
-    form = (F.when(found.contains("-"), "yyyy-MM-dd").when(found.contains("/"), "dd/MM/yyyy").otherwise("dd.MM.yyyy"))
+    # With slashes the day comes first unless the second number can be no month.
+    month_first = found.contains("/") & (F.substring(found, 4, 2) > "12")
+    form = (F.when(found.contains("-"), "yyyy-MM-dd").when(month_first, "MM/dd/yyyy")
+            .when(found.contains("/"), "dd/MM/yyyy").otherwise("dd.MM.yyyy"))
     first = F.lit("1900-01-01").cast("date")
 
     def replaced(day: Column) -> Column:
@@ -98,6 +101,7 @@ def _date(found: Column, key: str) -> Column:
         mixed = permute(F.floor(day / low), day % low, F.lit(high), F.lit(low), key, "date")
         moved = let(mixed, lambda m: F.date_add(first, (m["a"] * low + m["b"]).cast("int")))
         text = F.when(found.contains("-"), F.date_format(moved, "yyyy-MM-dd")).when(
+            month_first, F.date_format(moved, "MM/dd/yyyy")).when(
             found.contains("/"), F.date_format(moved, "dd/MM/yyyy")).otherwise(F.date_format(moved, "dd.MM.yyyy"))
         return F.when((day >= 0) & (day < DAYS), text).otherwise(found)
     return let(F.datediff(F.try_to_timestamp(found, form).cast("date"), first), replaced)

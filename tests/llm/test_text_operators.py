@@ -200,6 +200,20 @@ def test_pseudonyms(spark):
     assert numbers.select(pseudonyms.permute_digits(F.col("n"), "key", "t")).distinct().count() == 1000
 
 
+def test_pseudonyms_of_grouped_phones_and_month_first_dates(spark):
+    # All numbers and dates here are invented for the test.
+    found = ["+44 20 7946 0958", "+49 30 1234567", "+33 6 12 34 56 78", "+44 (0)20 7946 0958", "+82-2-312-3456", "555 123 4567",
+             "12/25/1990", "25/12/1990"]
+    kept = ["+12 345", "13/32/1990", "02/30/1990"]
+    docs = spark.createDataFrame([(i, f"so {t}, yes") for i, t in enumerate(found + kept)], "doc_id bigint, text string")
+    out = [r.text for r in pseudonyms.replace_personal_data(docs, "key").orderBy("doc_id").collect()]
+    for old, new in zip(found, out):
+        assert re.sub(r"\d", "0", new) == re.sub(r"\d", "0", f"so {old}, yes") and old not in new
+    assert out[len(found):] == [f"so {t}, yes" for t in kept]
+    (month, day, year), other = out[6][3:13].split("/"), out[7][3:13]
+    assert f"{day}/{month}/{year}" == other
+
+
 def test_languages(spark):
     rng = random.Random(4)
     parts = {"aa": ["the", "ing", "and", "er"], "bb": ["ción", "que", "los", "ado"]}
