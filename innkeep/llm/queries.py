@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep.llm import (byte_bpe, embedding_dedup, jaccard_join, language_id, line_rules, passage_dedup, pseudonyms,
-                         source_mix, substring_dedup, toxicity)
+                         source_mix, substring_dedup, token_counts, toxicity)
 from innkeep.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+COUNTED_FILE = "byte_bpe_50k.json"
+CONTEXT_TOKENS = 1024
 
 
 def fold_of(folds: int) -> Column:
@@ -72,6 +74,12 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return byte_bpe.encode(read_table(spark, data_dir, "documents"), ranks, with_ids=False)
 
 
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count of every document, and whether it exceeds a context of 1,024 tokens."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], COUNTED_FILE)
+    return token_counts.count_tokens(read_table(spark, data_dir, "documents"), path, CONTEXT_TOKENS)
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that the training mix takes of every document."""
     mixed = source_mix.mix_sources(read_table(spark, data_dir, "documents"))
