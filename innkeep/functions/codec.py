@@ -4,12 +4,13 @@ A sale has five fields: ``memberEmail``, ``roomType``, ``roomPrice``,
 ``guestNumber`` and ``timestamp``.  Messages are UTF-8 JSON objects.  Decoding
 never fails and never drops a row:
 
-* a value that is not a JSON object (null, empty, truncated, an array, plain
-  text) gives five nulls;
+* a value that is not one JSON object (null, empty, truncated, an array, plain
+  text, an object with anything but white space behind it) gives five nulls;
 * keys are matched exactly and case-sensitively, other keys are ignored, and a
   missing or null key gives null;
 * ``memberEmail`` and ``roomType`` keep a JSON string as is, and a JSON number
-  becomes its text; a boolean, array or object there is a bad field;
+  becomes the text of its value (``7.10`` gives ``7.1``); a boolean, array or
+  object there is a bad field;
 * ``roomPrice`` and ``guestNumber`` accept only JSON integers within 32 bits;
 * ``timestamp`` accepts ISO-8601 date-time text, with or without a fraction,
   where no offset means UTC and ``Z`` or ``+hh:mm`` is converted to UTC, or a
@@ -83,14 +84,28 @@ def text_from_variant(raw: Column) -> Column:
     return F.when(plain, F.try_variant_get(raw, "$", "string"))
 
 
+def parse_object(value: Column, schema: str) -> Column:
+    """The keys of ``schema`` of a message that is one JSON object, else null.
+
+    The parser stops behind the first value of a text, so the message is put
+    into an array within another object: only if nothing follows the message's
+    value does the array end, and the key behind it can be read.
+    """
+    wrapped = F.concat(F.lit('{"v":['), message_text(value), F.lit('],"end":1}'))
+    parsed = F.from_json(wrapped, f"v ARRAY<STRUCT<{schema}>>, end INT", STRICT)
+    # The lambda keeps the optimizer from parsing once per use of the result.
+    whole = F.transform(F.array(parsed), lambda p: F.when((p["end"] == 1) & (F.size(p["v"]) == 1), p["v"][0]))
+    return whole[0]
+
+
 def parse_json_sale(value: Column, fields: Sequence[str] = SALE_FIELDS) -> Column:
-    """The raw parsed JSON of a message: a struct of the requested keys.
+    """The raw parsed JSON of a message: a struct of the requested keys, or null.
 
     Pass only the fields a plan needs: ``from_json`` skips unrequested keys,
     which is the column pruning a JSON payload allows.  The timestamp is still
     a VARIANT here; ``typed_fields`` turns it into an event time.
     """
-    return F.from_json(message_text(value), _parse_schema(fields), STRICT)
+    return parse_object(value, _parse_schema(fields))
 
 
 def typed_fields(parsed: Column, fields: Sequence[str] = SALE_FIELDS) -> list[Column]:
@@ -151,5 +166,5 @@ def encode_sales(sales: DataFrame, keep: Iterable[str] = ("partition", "offset")
 
 
 def is_json_object(value: Column) -> Column:
-    """True when the message bytes hold a JSON object (any keys)."""
-    return F.coalesce(F.schema_of_variant(F.try_parse_json(message_text(value))).startswith("OBJECT"), F.lit(False))
+    """True when the message bytes hold one JSON object (any keys)."""
+    return parse_object(value, "`timestamp` VARIANT").isNotNull()

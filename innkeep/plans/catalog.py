@@ -1,8 +1,7 @@
 """Jobs that relate sales to the room catalogue.
 
-The catalogue is a small dimension (one row per room type).  It is broadcast
-after a row-count check, so the sales side is never shuffled for a lookup;
-aggregates that follow are two-phase (map-side partial sums), so the handful
+The catalogue is a small dimension (one row per room type), which Spark broadcasts
+while it is below its own threshold, so the sales side isn't shuffled; aggregates that follow are two-phase (map-side partial sums), so the handful
 of room types cannot concentrate raw rows in a single task.
 """
 

@@ -10,6 +10,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from innkeep.functions.codec import SALE_FIELDS, decode_sales, encode_sales, is_json_object
+from innkeep.plans import topic_audit
+from innkeep.plans.topic_audit import classify_messages
 
 UTC = dt.timezone.utc
 
@@ -106,3 +108,25 @@ def test_only_strings_and_numbers_become_text(spark):
     found = decode_sales(messages, keep=("offset",)).orderBy("offset").collect()
     assert [(r.roomType, r.memberEmail) for r in found] == [(None, None), (None, "12"), (None, None)]
     assert messages.where(is_json_object(F.col("value"))).count() == 2
+
+
+def test_a_message_is_one_object_and_nothing_else(spark):
+    # Malformed messages made up for the test; the last three are objects.
+    sale = '{"roomType":"a","roomPrice":5,"timestamp":"2024-01-01T00:00:00"}'
+    bad = [sale + " junk", sale + sale, sale + "," + sale, sale + "}", sale + ",", sale + ',"x":{}', "null", "5", sale.replace('"', "'")]
+    texts = bad + [" " + sale + "\n", sale[:-1] + ',"roomType":"b"}', "{}"]
+    messages = spark.createDataFrame([(0, i, t.encode()) for i, t in enumerate(texts)], "partition int, offset bigint, value binary")
+    assert [r["roomType"] for r in _decode(spark, texts)] == [None] * len(bad) + ["a", "b", None]
+    reasons = [r.reason for r in classify_messages(messages).orderBy("offset").collect()]
+    assert reasons == ["not_object"] * len(bad) + ["valid", "valid", "no_timestamp"]
+    assert [r[0] for r in messages.orderBy("offset").select(is_json_object(F.col("value"))).collect()] == [False] * len(bad) + [True] * 3
+
+
+def test_audits_read_the_same_objects(spark, tmp_path):
+    # Malformed messages made up for the test.
+    texts = ['{"timestamp":"2024-01-01T00:00:00"} junk', "{'timestamp':'2024-01-01T00:00:00'}", '{"timestamp":1,"timestamp":2}']
+    (spark.createDataFrame([(i, t.encode()) for i, t in enumerate(texts)], "offset int, value binary")
+     .write.parquet(f"{tmp_path}/booking_messages.parquet"))
+    shapes = {tuple(r) for r in topic_audit.timestamp_format_profile(spark, str(tmp_path)).collect()}
+    assert shapes == {("missing", 2, 0), ("number", 1, 1)}
+    assert [tuple(r) for r in topic_audit.json_key_drift(spark, str(tmp_path)).collect()] == [("timestamp", 1, True)]
