@@ -9,10 +9,10 @@ from __future__ import annotations
 
 
 def job_registry() -> dict:
-    from innkeep.plans import (arrival, catalog, commerce, members, producer, records, revenue, streams,
+    from innkeep.plans import (arrival, catalog, commerce, members, producer, records, revenue, services, streams,
                                topic_audit, trends)
 
-    modules = (revenue, records, catalog, members, topic_audit, producer, trends, arrival, streams, commerce)
+    modules = (revenue, records, catalog, members, topic_audit, producer, trends, arrival, streams, services, commerce)
     jobs = {}
     for module in modules:
         for name in getattr(module, "JOBS", ()):

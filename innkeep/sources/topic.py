@@ -108,14 +108,33 @@ def publish(messages: DataFrame, spec: TopicSpec) -> None:
 
 
 def publish_stream(messages: DataFrame, spec: TopicSpec, checkpoint: str, trigger: dict | None = None):
-    """Publish a stream of ``key``/``value`` rows; returns the started query."""
-    cols = messages.select("key", "value")
-    writer = cols.writeStream.option("checkpointLocation", checkpoint)
+    """Publish a stream of messages to the topics that its ``topic`` column names.
+
+    ``messages`` has ``topic``, ``value`` bytes and ``headers`` (array of key and
+    value, or null); they go out unkeyed.  With Kafka, ``spec`` names the servers
+    only, batches are compressed, and a send that fails for good fails the query.
+    In its folder form every topic is a folder ``topic=<name>`` below the path of
+    ``spec``.  The checkpoint holds what was published: a new call goes on from
+    there.  A folder gets every message once.  Kafka can get those of an
+    interrupted batch again, since its sink has no transactions.  Returns the
+    started query.
+    """
+    writer = messages.select("topic", "value", "headers").writeStream.option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
     if spec.is_kafka:
-        return writer.format("kafka").options(**spec.options).options(**PRODUCER_OPTIONS).start()
-    return writer.format("parquet").option("compression", "gzip").start(spec.path)
+        options = {k: v for k, v in spec.options.items() if k != "topic"}
+        return writer.format("kafka").options(**options).options(**PRODUCER_OPTIONS).option("includeHeaders", "true").start()
+    return writer.format("parquet").partitionBy("topic").option("compression", "gzip").start(spec.path)
+
+
+def deliver(records: DataFrame, spec: TopicSpec) -> None:
+    """Let ``records`` arrive on a folder topic as they are, with their offsets and times.
+
+    This is how stored history is streamed again: each call adds what a consumer
+    finds at its next run.
+    """
+    records.select(*RECORD_SCHEMA.fieldNames()).write.mode("append").parquet(spec.path)
 
 
 def read_published(spark: SparkSession, spec: TopicSpec) -> DataFrame:

@@ -10,8 +10,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from innkeep.functions.codec import SALE_FIELDS, decode_sales, encode_sales, is_json_object
+from innkeep.operators.validate import classify_messages
 from innkeep.plans import topic_audit
-from innkeep.plans.topic_audit import classify_messages
 
 UTC = dt.timezone.utc
 
