@@ -84,20 +84,30 @@ def text_from_variant(raw: Column) -> Column:
     return F.when(plain, F.try_variant_get(raw, "$", "string"))
 
 
-def parse_object(value: Column, schema: str) -> Column:
-    """The keys of ``schema`` of a message that is one JSON object, else null.
+def integer_from_variant(raw: Column) -> Column:
+    """A JSON integer of 32 bits held as a VARIANT; null for anything else."""
+    return F.when(F.schema_of_variant(raw).isin(*_INTEGRAL_VARIANTS), F.try_variant_get(raw, "$", "int"))
+
+
+def parse_whole(value: Column, kind: str) -> Column:
+    """A message that is one JSON value, read as type ``kind``, else null.
 
     The parser stops behind the first value of a text, so the message is put
     into an array within another object: only if nothing follows the message's
     value does the array end, and the key behind it can be read.
     """
     wrapped = F.concat(F.lit('{"v":['), message_text(value), F.lit('],"end":1}'))
-    parsed = F.from_json(wrapped, f"v ARRAY<STRUCT<{schema}>>, end INT", STRICT)
+    parsed = F.from_json(wrapped, f"v ARRAY<{kind}>, end INT", STRICT)
     # The lambda keeps the optimizer from parsing once per use of the result.
     whole = F.transform(F.array(parsed), lambda p: F.when((p["end"] == 1) & (F.size(p["v"]) == 1), p["v"][0]))
     return whole[0]
 
 
+def parse_object(value: Column, schema: str) -> Column:
+    """The keys of ``schema`` of a message that is one JSON object, else null."""
+    return parse_whole(value, f"STRUCT<{schema}>")
+
+
 def parse_json_sale(value: Column, fields: Sequence[str] = SALE_FIELDS) -> Column:
     """The raw parsed JSON of a message: a struct of the requested keys, or null.
 

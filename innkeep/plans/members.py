@@ -35,22 +35,27 @@ def member_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.groupBy("member_key").agg(best.getField("member_id").alias("member_id"))
 
 
-def member_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach the member id to each sale by normalized address.
-
-    The member side is one row per key, so the join's only skew is the sales
-    side.  Adaptive execution splits a hot key across tasks, which it can only do
-    when no aggregate sits between the shuffle and the join; the member side is
-    therefore checkpointed first.  Sales without a key match nobody and are
-    spread over ``KEYLESS_PARTS`` join keys.
+def with_member(df: DataFrame, known: DataFrame) -> DataFrame:
+    """Add ``member_key`` and ``member_id`` to sales with ``memberEmail``, ``partition`` and ``offset``.
+
+    ``known`` comes from ``member_by_key``: one row per key, so the join's only skew
+    is the sales side.  Adaptive execution splits a hot key across tasks, which it
+    can only do when no aggregate sits between the shuffle and the join; ``known`` is
+    therefore checkpointed first.  Sales without a key match nobody and are spread
+    over ``KEYLESS_PARTS`` join keys.
     """
-    checkpoint_root(spark)
-    known = member_by_key(spark, data_dir).withColumn("part", F.lit(0).cast("bigint")).checkpoint()
-    df = sales(spark, data_dir, ("memberEmail",)).withColumn("member_key", member_key(F.col("memberEmail")))
+    checkpoint_root(df.sparkSession)
+    known = known.withColumn("part", F.lit(0).cast("bigint")).checkpoint()
+    df = df.withColumn("member_key", member_key(F.col("memberEmail")))
     spread = F.pmod(F.xxhash64("partition", "offset"), F.lit(KEYLESS_PARTS))
     df = df.withColumn("part", F.when(F.col("member_key").isNull(), spread).otherwise(0))
-    return (df.join(known, ["member_key", "part"], "left")
-            .select("partition", "offset", "member_key", "member_id"))
+    return df.join(known, ["member_key", "part"], "left").drop("part")
+
+
+def member_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attach the member id to each sale by normalized address."""
+    matched = with_member(sales(spark, data_dir, ("memberEmail",)), member_by_key(spark, data_dir))
+    return matched.select("partition", "offset", "member_key", "member_id")
 
 
 def _per_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,10 @@ def main(argv: list[str] | None = None) -> int:
         queries = serve_revenue(spark, source, tables, args.checkpoints, trigger)
     else:
         queries = [relay_messages(spark, source, source, args.checkpoints, trigger)]
-    await_all(queries)
+    if args.every:
+        spark.streams.awaitAnyTermination()  # raises what ended a stream; the others end with this process
+    else:
+        await_all(queries)
     return 0
 
 
