@@ -4,9 +4,10 @@ Spark deals out the texts; inside a task, DuckDB holds one row per token and
 position.  A recursive query joins neighbouring tokens with the merge table and
 contracts the leftmost pair of least rank of each piece until no pair is left.
 Decoding joins the tokens with the vocabulary and aggregates their bytes in
-order.  The worker remembers pieces with their ids and bytes.  Two generations
-of up to about ``REMEMBERED`` pieces each are kept: when the newer one is full,
-the older one goes, but pieces met again in between have moved on.
+order.  A task remembers pieces with their ids and bytes.  Two generations of up
+to about ``REMEMBERED`` pieces each are kept: when the newer one is full, the older
+one goes, but pieces met again in between have moved on.  The end of the task
+frees them, since the worker may serve other jobs next.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from innkeep.llm.batches import text_slices
+
 #: Splits a text into pieces; merges never cross them.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -167,8 +170,13 @@ class Codec:
         self.db.register("vocabulary_in", vocabulary)
         self.db.execute("CREATE TABLE merges AS SELECT * FROM merges_in; CREATE TABLE vocabulary AS SELECT * FROM vocabulary_in")
         self.bytes = np.array([rank[bytes([b])] for b in range(256)], dtype=np.int32)
-        self.recent: dict[bytes, tuple[bytes, bytes]] = {}
-        self.older: dict[bytes, tuple[bytes, bytes]] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        """Free the remembered pieces."""
+        #: Ids of each piece, with its decoded bytes only if they differ from it.
+        self.recent: dict[bytes, bytes | tuple[bytes, bytes]] = {}
+        self.older: dict[bytes, bytes | tuple[bytes, bytes]] = {}
 
     def tokens(self, pieces: list[bytes], sql: str) -> pa.Table:
         """Token rows of each piece: ``piece``, ``place`` and ``id``."""
@@ -197,7 +205,7 @@ class Codec:
             ids = tokens["id"].to_numpy().astype("<u4").tobytes()
             ends = (4 * np.cumsum(np.bincount(tokens["piece"].to_numpy(), minlength=len(chosen)))).tolist()
             for piece, start, end, back in zip(chosen, [0, *ends], ends, self.decode(tokens)):
-                self.recent[piece] = ids[start:end], piece if back == piece else back  # one copy of equal bytes
+                self.recent[piece] = ids[start:end] if back == piece else (ids[start:end], back)
 
     def known(self, pieces: list[bytes]) -> list[tuple[bytes, bytes]]:
         """Ids and decoded bytes of distinct pieces."""
@@ -211,7 +219,8 @@ class Codec:
                 else:
                     fresh.append(piece)
         self.learn(fresh)
-        return [self.recent[piece] for piece in pieces]
+        known = [(piece, self.recent[piece]) for piece in pieces]
+        return [found if isinstance(found, tuple) else (found, piece) for piece, found in known]
 
     def encode(self, texts: list[str]) -> tuple[list[memoryview], list[memoryview]]:
         """Ids of each text, four bytes each, and the bytes they decode to."""
@@ -239,9 +248,8 @@ def _encode(shared, with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = shared.value
         codec = _codec(hashlib.sha256(ranks).digest(), ranks)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
+        try:
+            for part in text_slices(batches):
                 ids, back = codec.encode([text or "" for text in part.column("text").to_pylist()])
                 columns = {
                     "doc_id": part.column("doc_id"), "n_tokens": pa.array([len(x) // 4 for x in ids], pa.int64()),
@@ -250,6 +258,9 @@ def _encode(shared, with_ids: bool):
                 if with_ids:
                     columns["ids"] = pa.array([np.frombuffer(x, dtype="<i4") for x in ids], pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_pydict(columns)
+        finally:
+            codec.forget()
+            pa.default_memory_pool().release_unused()
     return run
 
 

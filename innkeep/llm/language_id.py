@@ -22,11 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from innkeep.llm.batches import text_slices
 from innkeep.llm.rolling import text_bytes
 from innkeep.llm.sampling import about_each
 
 WINDOW = 256
 FILTERS = 8
+TEXT_AT_ONCE = 8_000_000
 SAMPLE = 6000
 LEAST_OF_LANGUAGE = 100
 SPAN = 8 * WINDOW
@@ -145,10 +147,17 @@ def fit(docs: DataFrame, usable: Column | None = None, sample: int = SAMPLE) ->
     return train([r.text.encode() for r in rows], [r.lang for r in rows]) if rows else None
 
 
+def _with_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches whose ``text`` is a column of its own, also where it is carried along."""
+    for batch in batches:
+        carried = batch.column("carried")
+        yield batch if "text" in batch.schema.names else batch.append_column("text", carried.field("text"))
+
+
 def _predict(net):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = net.value
-        for batch in batches:
+        for batch in text_slices(_with_text(batches), limit=TEXT_AT_ONCE):
             texts = batch.column("text")
             total = np.zeros((len(texts), len(model.labels) if model else 1))
             held: list[tuple[int, np.ndarray, np.ndarray]] = []
@@ -194,9 +203,11 @@ def predict(docs: DataFrame, net: ByteNet | None, columns: tuple[str, ...] = ("d
 
     ``score`` is the probability of the language given.  Null texts and texts
     without a letter are ``und`` with score 0, as is everything without a
-    network.  One row per input row; ``columns`` names what is carried along.
+    network.  One row per input row; ``columns`` names what is carried along, other
+    columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(net)
-    given = docs.select(F.struct(*columns).alias("carried"), "text", has_letters("text").alias("letters"))
+    text = [] if "text" in columns else ["text"]  # sent to Python once
+    given = docs.select(F.struct(*columns).alias("carried"), *text, has_letters("text").alias("letters"))
     schema = StructType([given.schema["carried"], StructField("lang_pred", StringType()), StructField("score", DoubleType())])
     return given.mapInArrow(_predict(shared), schema).select("carried.*", "lang_pred", "score")

@@ -67,14 +67,16 @@ def mix_sources(docs: DataFrame, max_epochs: int = MAX_EPOCHS, seed: int = 7) ->
     ``target`` (words wanted of the source), ``taken`` (words taken, repeats
     counted) and ``copies`` (times the document is taken).  A source ends within
     half a document of its target.  Null and
-    wordless texts have size 0; null sources form one source.  Repeated rows
-    share their key and are taken one after the other.
+    wordless texts have size 0; null sources form one source.  Documents are told
+    apart by id and text, so ids may be null or shared; repeated rows share their
+    key and are taken one after the other.  Other columns are ignored.
     """
-    measured = (docs.select("doc_id", "source", word_count("text").alias("size"), quality_weight("text").alias("weight"))
-                .withColumn("u", (F.xxhash64(F.lit(seed), "doc_id", "size").bitwiseAND(F.lit(2**52 - 1)) + 0.5) / float(2**52))
+    measured = (docs.select("doc_id", "source", "text", word_count("text").alias("size"), quality_weight("text").alias("weight"))
+                .withColumn("u", (F.xxhash64(F.lit(seed), "doc_id", "text").bitwiseAND(F.lit(2**52 - 1)) + 0.5) / float(2**52))
                 .withColumn("key", -F.ln("u") / F.col("weight"))
                 .withColumn("bin", F.floor((1 - F.exp(-F.col("key"))) * BINS).cast("int")))
-    measured = saved(measured.select("doc_id", "source", "size", "key", "bin"))
+    # ``row`` only parts rows that are equal in everything else, so reruns agree.
+    measured = saved(measured.select("doc_id", "source", "size", "key", "bin", F.monotonically_increasing_id().alias("row")))
     bins = saved(measured.groupBy("source", "bin").agg(F.sum("size").alias("bin_size")))
     targets = source_targets(bins.groupBy("source").agg(F.sum("bin_size").alias("source_size")), max_epochs)
     before = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
@@ -86,20 +88,20 @@ def mix_sources(docs: DataFrame, max_epochs: int = MAX_EPOCHS, seed: int = 7) ->
     placed = measured.join(plan, F.col("source").eqNullSafe(F.col("of")) & (F.col("bin") == F.col("part")))
     cut = (F.col("start") < F.col("rest")) & (F.col("start") + F.col("bin_size") > F.col("rest"))
     whole = placed.where(~cut).withColumn("chosen", F.col("start") < F.col("rest"))
-    along = (Window.partitionBy("source", "bin").orderBy("key", "doc_id", "size")
+    along = (Window.partitionBy("source", "bin").orderBy("key", "row")
              .rowsBetween(Window.unboundedPreceding, -1))
     edge = placed.where(cut).withColumn(
         "chosen", F.col("start") + F.coalesce(F.sum("size").over(along), F.lit(0)) + F.col("size") / 2 <= F.col("rest"))
     picked = saved(whole.unionByName(edge).select(
-        "doc_id", "source", "size", "key", "source_size", "target", "epochs", "rest", "chosen"))
+        "doc_id", "source", "size", "key", "row", "source_size", "target", "epochs", "rest", "chosen"))
     # Long documents leave gaps; the document left over that fits a gap best goes in as well.
     gaps = picked.groupBy(F.col("source").alias("of")).agg(
         (F.max("rest") - F.sum(F.when(F.col("chosen"), F.col("size")).otherwise(0))).alias("gap"))
     miss = F.abs(F.col("size") - F.col("gap"))
     fill = (picked.where(~F.col("chosen")).join(saved(gaps), F.col("source").eqNullSafe(F.col("of")))
             .where(miss < F.col("gap")).groupBy("of")
-            .agg(F.min(F.struct(miss, "key", "doc_id", "size")).alias("fill")))
-    filled = F.struct("key", "doc_id", "size").eqNullSafe(F.struct("fill.key", "fill.doc_id", "fill.size"))
+            .agg(F.min(F.struct(miss, "key", "row")).alias("fill")))
+    filled = F.coalesce(F.col("row") == F.col("fill.row"), F.lit(False))
     times = F.col("epochs") + (F.col("chosen") | filled).cast("int")
     return (picked.join(saved(fill), F.col("source").eqNullSafe(F.col("of")), "left")
             .select("doc_id", "source", "size", "source_size", "target", (F.col("size") * times).cast("bigint").alias("taken"),

@@ -39,3 +39,19 @@ def test_mix_tells_documents_without_an_id_apart(spark):
     docs = spark.createDataFrame(made, "doc_id bigint, text string, source string")
     taken = Counter(r.source for r in corpus_pipeline.mix_sources(spark, docs, "").collect())
     assert taken == {"a": 50, "b": 100, "c": 150}
+
+
+def test_extra_columns_with_clashing_names_pass_through(spark):
+    names = ["lang_pred", "score", "copy", "copies", "taken", "row", "whole", "rest", "key"]
+    made = [(i, " ".join(f"w{i}x{k}" for k in range(20)), "en", f"s{i % 2}", *[f"{n}{i}" for n in names]) for i in range(40)]
+    docs = spark.createDataFrame(made, "doc_id bigint, text string, lang string, source string, " + ", ".join(f"{n} string" for n in names))
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, "")
+        assert docs.columns[4:] == names
+    assert {tuple(r) for r in docs.collect()} <= set(made)
+
+
+def test_stages_on_an_empty_table(spark):
+    docs = spark.createDataFrame([], "doc_id bigint, text string, lang string, source string, n_chars int")
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, "").count() == 0
