@@ -24,10 +24,11 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     The predicted language replaces a missing one.  Where no document has a
     label to learn from, it is ``und``.
     """
-    columns = docs.columns
-    given = docs.where(language_id.has_letters("text")).select(F.struct(*columns).alias("row"), "text")
-    known = language_id.predict(given, language_id.fit(docs), ("row",))
-    return known.select("row.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(columns)
+    rest = F.struct(*[c for c in docs.columns if c != "text"]).alias("rest")
+    given = docs.where(language_id.has_letters("text")).select(rest, "text")
+    known = language_id.predict(given, language_id.fit(docs), ("rest", "text"))
+    kept = {"text": F.col("text"), "lang": F.coalesce("rest.lang", "lang_pred")}
+    return known.select(*[kept.get(c, F.col("rest")[c]).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,6 +39,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Put pseudonyms in place of personal data and secrets."""
     replaced = pseudonyms.replace_personal_data(docs, pseudonym_key())
+    if "n_chars" not in docs.columns:
+        return replaced
     return replaced.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
@@ -47,11 +50,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     Documents are told apart by a hash of all their columns, since ids can be
     null or shared.
     """
-    row = F.xxhash64(*docs.columns)
-    copies = (source_mix.mix_sources(docs.withColumn("doc_id", row)).where("copies > 0")
-              .groupBy(F.col("doc_id").alias("taken")).agg(F.max("copies").alias("copies")))
-    taken = docs.join(copies, row == F.col("taken"))
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    row = F.xxhash64(*docs.columns).alias("row")
+    mixed = source_mix.mix_sources(docs.select(row.alias("doc_id"), "text", "source"))
+    copies = mixed.where("copies > 0").groupBy(F.col("doc_id").alias("row")).agg(F.max("copies").alias("copies"))
+    taken = docs.select(row, F.struct(*docs.columns).alias("whole")).join(copies, "row")
+    return taken.select("whole", F.explode(F.sequence(F.lit(1), "copies"))).select("whole.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
