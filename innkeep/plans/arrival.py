@@ -23,6 +23,7 @@ from innkeep.operators.joins import broadcast_per_day
 from innkeep.operators.windows import GRAIN_DURATIONS, multi_grain_sales
 from innkeep.functions.codec import decode_sales
 from innkeep.plans.common import DECODED_SALES_SQL, sales
+from innkeep.plans.streams import union_grains
 from innkeep.session import use_utc
 from innkeep.sources.tables import read_topic
 from innkeep.streaming.sinks import ParquetTable
@@ -111,36 +112,6 @@ def watermark_delay_search(spark: SparkSession, data_dir: str, max_minutes: int
                        F.coalesce(F.col("b.share"), share_at_max).alias("late_share"))
 
 
-def closed_window_replay(drained: DataFrame, grain: str, delay_us: int = MINUTE_US) -> DataFrame:
-    """What an append-mode stream of ``grain`` windows emits for drained arrival.
-
-    Late sales are dropped per grain, the sums cover the kept sales, and only
-    windows ending at or before the final watermark are returned, with
-    ``emitted_after``: the first drain whose end-of-drain watermark reached
-    the window's end.
-    """
-    df = with_lateness(drained, GRAIN_DURATIONS[grain], delay_us).where(~F.col("late"))
-    totals = df.groupBy(F.col("w").alias("w"), "roomType").agg(
-        F.sum(F.col("roomPrice").cast("bigint")).alias("total_sales"))
-    marks = drain_watermarks(drained.where(F.col("timestamp").isNotNull()))
-    final_us = marks.select(F.max(_micros(F.col("drain_max"))) - delay_us).scalar()
-    closed = totals.where(_micros(F.col("w.end")) <= final_us)
-    # End-of-drain watermarks rise with the drains, so each drain d owns the
-    # interval (end of d - 1, end of d]: a window is emitted after the drain
-    # whose interval holds its end.  One row per drain, broadcast after a
-    # size check; each window matches exactly one interval.
-    upto = Window.orderBy("drain").rowsBetween(Window.unboundedPreceding, 0)
-    by_drain = Window.orderBy("drain")
-    ends = marks.select("drain", (F.max(_micros(F.col("drain_max"))).over(upto) - delay_us).alias("hi"))
-    ends = broadcast_per_day(ends.withColumn("lo", F.lag("hi").over(by_drain)).where(
-        F.col("lo").isNull() | (F.col("hi") > F.col("lo"))))
-    end_us = _micros(F.col("w.end"))
-    reach = (F.col("lo").isNull() | (end_us > F.col("lo"))) & (end_us <= F.col("hi"))
-    return closed.join(ends, reach, "left").select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "roomType",
-        "total_sales", F.col("drain").alias("emitted_after"))
-
-
 def batch_revenue(drained_or_sales: DataFrame) -> DataFrame:
     """Every window of every grain over the given sales, open windows included (one pass)."""
     return multi_grain_sales(drained_or_sales)
@@ -165,18 +136,7 @@ def revenue_batch_backfill(spark: SparkSession, data_dir: str, tables: dict | No
     totals = batch_revenue(sales(spark, data_dir, ("roomType", "roomPrice", "timestamp"), keep=())).checkpoint()
     for grain in GRAIN_DURATIONS:
         tables[grain].overwrite(totals.where(F.col("grain") == grain).drop("grain"))
-    return read_grains(spark, tables)
-
-
-def read_grains(spark: SparkSession, tables: dict) -> DataFrame:
-    out = None
-    for grain, table in tables.items():
-        df = table.read(spark)
-        if df is None:
-            continue
-        df = df.select(F.lit(grain).alias("grain"), "window_start", "window_end", "roomType", "total_sales")
-        out = df if out is None else out.unionByName(df)
-    return out
+    return union_grains(spark, tables)
 
 
 def merge_window_totals(spark: SparkSession, tables: dict, new_totals: DataFrame) -> DataFrame:
@@ -192,27 +152,19 @@ def merge_window_totals(spark: SparkSession, tables: dict, new_totals: DataFrame
     from innkeep.session import checkpoint_root
 
     checkpoint_root(spark)
-    old = read_grains(spark, tables)
-    new = new_totals.alias("n")
-    if old is None:
-        merged = new.withColumn("action", F.lit("inserted"))
-    else:
-        o = old.select(*[F.col(c).alias(f"o_{c}") for c in old.columns])
-        cond = ((F.col("grain") == F.col("o_grain")) & (F.col("window_start") == F.col("o_window_start"))
-                & F.col("roomType").eqNullSafe(F.col("o_roomType")))
-        joined = new.join(o, cond, "left")
-        action = (F.when(F.col("o_grain").isNull(), "inserted")
-                  .when(~F.col("total_sales").eqNullSafe(F.col("o_total_sales")), "updated")
-                  .otherwise("kept"))
-        merged = joined.select("grain", "window_start", "window_end", "roomType", "total_sales",
-                               action.alias("action"))
-    merged = merged.checkpoint()
-    stored = merged.drop("action")
-    if old is not None:
-        new_keys = merged.select(*[F.col(c).alias(f"n_{c}") for c in ("grain", "window_start", "roomType")])
-        same = ((F.col("grain") == F.col("n_grain")) & (F.col("window_start") == F.col("n_window_start"))
-                & F.col("roomType").eqNullSafe(F.col("n_roomType")))
-        stored = stored.unionByName(old.join(new_keys, same, "left_anti")).checkpoint()
+    old = union_grains(spark, tables)
+    o = old.select(*[F.col(c).alias(f"o_{c}") for c in old.columns])
+    cond = ((F.col("grain") == F.col("o_grain")) & (F.col("window_start") == F.col("o_window_start"))
+            & F.col("roomType").eqNullSafe(F.col("o_roomType")))
+    action = (F.when(F.col("o_grain").isNull(), "inserted")
+              .when(~F.col("total_sales").eqNullSafe(F.col("o_total_sales")), "updated")
+              .otherwise("kept"))
+    merged = new_totals.join(o, cond, "left").select(
+        "grain", "window_start", "window_end", "roomType", "total_sales", action.alias("action")).checkpoint()
+    new_keys = merged.select(*[F.col(c).alias(f"n_{c}") for c in ("grain", "window_start", "roomType")])
+    same = ((F.col("grain") == F.col("n_grain")) & (F.col("window_start") == F.col("n_window_start"))
+            & F.col("roomType").eqNullSafe(F.col("n_roomType")))
+    stored = merged.drop("action").unionByName(old.join(new_keys, same, "left_anti")).checkpoint()
     for grain, table in tables.items():
         table.overwrite(stored.where(F.col("grain") == grain).select(
             "window_start", "window_end", "roomType", "total_sales"))
@@ -251,17 +203,6 @@ FROM sales WHERE "timestamp" IS NOT NULL GROUP BY ALL
 """ for g, w in (("hour", "1 hour"), ("day", "1 day"), ("week", "7 days")))
 
 
-def streamed_grains(spark: SparkSession, data_dir: str, grains=("hour", "day", "week")) -> dict:
-    """The rows each grain's append-mode stream emits for drained arrival (batch replay)."""
-    drained = drained_sales(spark, data_dir)
-    return {g: closed_window_replay(drained, g).drop("emitted_after") for g in grains}
-
-
-def grain_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly against daily rows of the streamed revenue tables, per day and room type."""
-    rows = streamed_grains(spark, data_dir, ("hour", "day"))
-    return grain_consistency(rows["hour"], rows["day"])
-
 WATERMARK_DELAY_SEARCH_SQL = DECODED_SALES_SQL + """
 , d AS (SELECT *, CAST(broker_ts AS DATE) AS drain FROM sales WHERE "timestamp" IS NOT NULL),
 marks AS (SELECT drain, max(max("timestamp")) OVER (ORDER BY drain ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
@@ -284,5 +225,4 @@ JOBS = (
     "late_data_watermark",
     "watermark_delay_search",
     "revenue_batch_backfill",
-    "grain_consistency_check",
 )

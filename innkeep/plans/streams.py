@@ -20,7 +20,7 @@ from innkeep.sources.topic import TopicSpec, publish, read_published, topic_sour
 from innkeep.streaming import stateful
 from innkeep.streaming.revenue import (GRAIN_TABLES, await_all, emit_closed_windows, late_data_watermark,
                                        multi_grain_pipeline, start_query)
-from innkeep.streaming.sinks import KeyedAppendSink, KeyedUpsertLog, ParquetTable
+from innkeep.streaming.sinks import KeyedAppendSink, KeyedUpsertTable, ParquetTable
 
 AVAILABLE_NOW = {"availableNow": True}
 GRAIN_SCHEMA = "grain string, window_start timestamp, window_end timestamp, roomType string, total_sales bigint"
@@ -213,10 +213,10 @@ def running_member_spend_stream(spark: SparkSession, data_dir: str) -> DataFrame
     """
     sales = decode_sales(_records(spark, data_dir), ("memberEmail", "roomPrice"), keep=())
     root = scratch_path(spark, "member_spend")
-    log = KeyedUpsertLog(f"{root}/table", ["member_key"])
-    query = start_query(stateful.running_member_spend(sales), log, f"{root}/checkpoint", AVAILABLE_NOW, "update")
+    table = KeyedUpsertTable(f"{root}/table", ["member_key"])
+    query = start_query(stateful.running_member_spend(sales), table, f"{root}/checkpoint", AVAILABLE_NOW, "update")
     await_all([query])
-    return log.current(spark).select("member_key", "sales", "spend")
+    return table.current(spark).select("member_key", "sales", "spend")
 
 
 def price_lookup_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from innkeep.functions.codec import encode_sale
 from innkeep.plans import streams
+from innkeep.plans.arrival import grain_consistency
 from innkeep.sources.topic import RECORD_SCHEMA, TopicSpec, topic_source
 from innkeep.streaming import stateful
 from innkeep.streaming.revenue import await_all, emit_closed_windows, revenue_totals, sales_stream
-from innkeep.streaming.sinks import JdbcTable, KeyedAppendSink, ParquetTable
+from innkeep.streaming.sinks import JdbcTable, KeyedAppendSink, KeyedUpsertTable, ParquetTable
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -119,18 +120,25 @@ def test_dedup_across_batches_and_expiry(spark):
                    ("B", dt.datetime(2024, 1, 1, 10, 5)), ("B", dt.datetime(2024, 1, 1, 13, 0))]
 
 
-def test_upsert_log_keeps_newest_state_per_key(spark):
-    from innkeep.streaming.sinks import KeyedUpsertLog
-
-    log = KeyedUpsertLog(tempfile.mkdtemp(prefix="upsert-") + "/t", ["member_key"])
+def test_upsert_table_holds_one_row_per_key(spark, tmp_path):
+    table = KeyedUpsertTable(f"{tmp_path}/t", ["member_key"], buckets=3)
     schema = "member_key string, sales bigint, spend bigint"
-    first = spark.createDataFrame([("a", 1, 10), ("b", 2, None)], schema)
-    second = spark.createDataFrame([("a", 3, 35)], schema)
-    log(first, 0)
-    log(second, 1)
-    log(second, 1)  # a replayed batch changes nothing
-    got = {r.member_key: (r.sales, r.spend) for r in log.current(spark).collect()}
-    assert got == {"a": (3, 35), "b": (2, None)}
+    table(spark.createDataFrame([(f"m{i}", 1, 10) for i in range(20)] + [("b", 2, None)], schema), 0)
+    for batch in (1, 2, 3, 3):  # the last batch is delivered twice
+        table(spark.createDataFrame([("m7", batch + 1, 10 * batch), (f"new{batch}", 1, 1)], schema), batch)
+    got = {r.member_key: (r.sales, r.spend) for r in table.current(spark).collect()}
+    want = {f"m{i}": (1, 10) for i in range(20)} | {"b": (2, None), "m7": (4, 30)} | {f"new{n}": (1, 1) for n in (1, 2, 3)}
+    assert got == want
+    assert spark.read.option("recursiveFileLookup", "true").parquet(str(tmp_path)).count() == len(want)
+
+
+def test_a_changed_hour_breaks_the_consistency_of_grains(spark):
+    hours = _windows(spark, [(10, "a", 1), (10, None, 2), (11, "a", 3)])
+    day = F.date_trunc("day", "window_start")
+    days = hours.groupBy(day.alias("window_start"), "roomType").agg(F.sum("total_sales").alias("total_sales"))
+    assert {(r.roomType, r.hourly_sum, r.matches) for r in grain_consistency(hours, days).collect()} == {("a", 4, True), (None, 2, True)}
+    changed = hours.withColumn("total_sales", F.when(F.hour("window_start") == 11, 5).otherwise(F.col("total_sales")))
+    assert {(r.roomType, r.matches) for r in grain_consistency(changed, days).collect()} == {("a", False), (None, True)}
 
 
 def test_stream_reads_a_table_stored_as_a_folder(spark, small_dir, tmp_path):
