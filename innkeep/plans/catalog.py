@@ -50,6 +50,20 @@ def capacity_violations(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("partition", "offset", "room_type", "guestNumber", "max_guests"))
 
 
+def capacity_utilization_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Booked guests against booked capacity per UTC day and canonical room type.
+
+    Sales without a party size count as sales only.
+    """
+    df = sales(spark, data_dir, ("roomType", "guestNumber", "timestamp"), keep=()).where(F.col("timestamp").isNotNull())
+    typed = with_canonical_type(df, catalog_dim(spark, data_dir, "max_guests")).where(F.col("room_type").isNotNull())
+    known = F.col("guestNumber").isNotNull()
+    daily = typed.groupBy(F.to_date("timestamp").alias("day"), "room_type").agg(
+        F.count("*").alias("sales"), F.sum(F.when(known, F.col("guestNumber").cast("bigint")).otherwise(0)).alias("guests"),
+        F.sum(F.when(known, F.col("max_guests").cast("bigint")).otherwise(0)).alias("capacity"))
+    return daily.withColumn("utilization", F.try_divide("guests", "capacity"))
+
+
 def price_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     df = sales(spark, data_dir, ("roomType", "roomPrice"))
     out = with_canonical_type(df, catalog_dim(spark, data_dir, "room_price"))
@@ -132,6 +146,7 @@ JOBS = (
     "price_lookup",
     "room_type_normalize",
     "capacity_violations",
+    "capacity_utilization_daily",
     "price_mismatch_audit",
     "unknown_room_types",
     "catalog_unbooked_types",
