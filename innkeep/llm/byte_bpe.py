@@ -3,7 +3,8 @@
 Spark deals out the texts; inside a task, DuckDB holds one row per token and
 position.  A recursive query joins neighbouring tokens with the merge table and
 contracts the leftmost pair of least rank of each piece until no pair is left.
-Decoding joins the tokens with the vocabulary and aggregates their bytes in
+Long pieces are encoded as overlapping windows, joined where both hold the same
+token.  Decoding joins the tokens with the vocabulary and aggregates their bytes in
 order.  A task remembers pieces with their ids and bytes.  Two generations of up
 to about ``REMEMBERED`` pieces each are kept: when the newer one is full, the older
 one goes, but pieces met again in between have moved on.  The end of the task
@@ -14,8 +15,10 @@ from __future__ import annotations
 
 import base64
 import hashlib
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import duckdb
 import numpy as np
@@ -37,6 +40,9 @@ CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 REMEMBERED = 300_000
 PIECES_AT_ONCE = 25_000
 LONG_PIECE = 256
+STRIDE = 64
+#: Sum of squared piece lengths in one query, which bounds its token rows.
+SQUARES_AT_ONCE = 4_000_000
 
 _STEPS = """
 WITH RECURSIVE steps AS (
@@ -170,6 +176,8 @@ class Codec:
         self.db.register("vocabulary_in", vocabulary)
         self.db.execute("CREATE TABLE merges AS SELECT * FROM merges_in; CREATE TABLE vocabulary AS SELECT * FROM vocabulary_in")
         self.bytes = np.array([rank[bytes([b])] for b in range(256)], dtype=np.int32)
+        self.width = np.zeros(max(rank.values()) + 1, dtype=np.int64)
+        self.width[list(rank.values())] = [len(token) for token in rank]
         self.forget()
 
     def forget(self) -> None:
@@ -195,17 +203,71 @@ class Codec:
         self.db.register("tokens", tokens)
         return [bytes.fromhex(x) for x in self.db.sql(DECODE_SQL).to_arrow_table()["bytes"].to_pylist()]
 
+    def ids(self, pieces: list[bytes], sql: str = ENCODE_SQL) -> list[np.ndarray]:
+        """Ids of each piece, in queries of bounded size."""
+        found = []
+        loads = np.cumsum([len(p) ** 2 for p in pieces]) // SQUARES_AT_ONCE
+        for first, end in pairwise([*np.flatnonzero(np.diff(loads, prepend=-1)).tolist(), len(pieces)]):
+            tokens = self.tokens(pieces[first:end], sql)
+            sizes = np.bincount(tokens["piece"].to_numpy(), minlength=end - first)
+            found += np.split(tokens["id"].to_numpy(), np.cumsum(sizes)[:-1])
+        return found
+
+    def long_ids(self, piece: bytes) -> np.ndarray:
+        """Ids of a long piece, put together from those of overlapping windows.
+
+        Merges apply the least rank first, so tokens are the encoding of their bytes
+        if every two neighbours are.  Two windows may thus be joined at any token that
+        both hold.  Where they hold none in common, the text from an earlier token on
+        is encoded anew, from further and further back.
+        """
+        starts = range(0, max(len(piece) - STRIDE, 1), STRIDE)
+        windows = self.ids([piece[s:s + 2 * STRIDE] for s in starts])
+        places, ids, done = [], [], 0
+        for start, window in zip(starts, windows):
+            if start + 2 * STRIDE <= done:
+                continue
+            back = 2 * STRIDE
+            done = max(done, start + back)
+            while not self.join(places, ids, start, window):
+                start = places[max(bisect_right(places, done - 2 * back) - 1, 0)]
+                done = max(done, min(start + 16 * back, len(piece)))
+                window = self.ids([piece[start:done]], ENCODE_LONG_SQL)[0]
+                back *= 2
+        return np.array(ids, dtype=np.int32)
+
+    def join(self, places: list[int], ids: list[int], start: int, window: np.ndarray) -> bool:
+        """Go on with the tokens of ``window`` from the first one that ``ids`` holds too, if there is one."""
+        more = (start + np.cumsum(self.width[window]) - self.width[window]).tolist()
+        nth = {place: n for n, place in enumerate(more)}
+        first = bisect_left(places, start)
+        for own in range(first, len(ids)):
+            other = nth.get(places[own])
+            if other is not None and ids[own] == window[other]:
+                break
+        else:
+            if start:
+                return False
+            own = other = 0
+        places[own:], ids[own:] = more[other:], window[other:].tolist()
+        return True
+
     def learn(self, pieces: list[bytes]) -> None:
         """Encode distinct pieces, then decode their ids."""
         short = [p for p in pieces if len(p) <= LONG_PIECE]
-        groups = [(short[i:i + PIECES_AT_ONCE], ENCODE_SQL) for i in range(0, len(short), PIECES_AT_ONCE)]
-        groups += [([p], ENCODE_LONG_SQL) for p in pieces if len(p) > LONG_PIECE]
-        for chosen, sql in groups:
-            tokens = self.tokens(chosen, sql)
-            ids = tokens["id"].to_numpy().astype("<u4").tobytes()
-            ends = (4 * np.cumsum(np.bincount(tokens["piece"].to_numpy(), minlength=len(chosen)))).tolist()
-            for piece, start, end, back in zip(chosen, [0, *ends], ends, self.decode(tokens)):
-                self.recent[piece] = ids[start:end] if back == piece else (ids[start:end], back)
+        long = [p for p in pieces if len(p) > LONG_PIECE]
+        for first in range(0, len(short), PIECES_AT_ONCE):
+            self.remember(short[first:first + PIECES_AT_ONCE], self.ids(short[first:first + PIECES_AT_ONCE]))
+        for piece in long:
+            self.remember([piece], [self.long_ids(piece)])
+
+    def remember(self, pieces: list[bytes], ids: list[np.ndarray]) -> None:
+        joined = np.concatenate(ids)
+        tokens = pa.table({"piece": np.repeat(np.arange(len(ids), dtype=np.int32), [len(x) for x in ids]),
+                           "place": np.arange(len(joined)), "id": joined})
+        for piece, coded, back in zip(pieces, ids, self.decode(tokens)):
+            coded = coded.astype("<u4").tobytes()
+            self.recent[piece] = coded if back == piece else (coded, back)
 
     def known(self, pieces: list[bytes]) -> list[tuple[bytes, bytes]]:
         """Ids and decoded bytes of distinct pieces."""

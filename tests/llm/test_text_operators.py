@@ -184,6 +184,20 @@ def test_bpe_matches_the_library_and_decodes(docs, rows):
     assert got(byte_bpe.decode(encoded, path)) == Counter((r[0], r[1] or "") for r in rows)
 
 
+def test_bpe_encodes_long_unbroken_pieces_as_the_library_does():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    codec = byte_bpe.Codec(byte_bpe.read_ranks(path))
+    ranks = {byte_bpe.base64.b64decode(t): int(n) for t, n in map(bytes.split, byte_bpe.read_ranks(path).splitlines())}
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    choose = random.Random(3)
+    texts = ["".join(choose.choices("abcdefghijklmnopqrstuvwxyz", k=100_000)), "a" * 10_007, "ab" * 3_001, "q" * 257, " " * 5_000 + "x",
+             "".join(chr(choose.randrange(0x4E00, 0x9FFF)) for _ in range(3_000)), "".join(choose.choice("ea") * choose.randrange(1, 90) for _ in range(60))]
+    ids, back = codec.encode(texts)
+    for text, coded, decoded in zip(texts, ids, back):
+        assert [int.from_bytes(coded[i:i + 4], "little") for i in range(0, len(coded), 4)] == library.encode_ordinary(text)
+        assert bytes(decoded).decode() == text
+
+
 def test_pseudonyms(spark):
     # All personal data and secrets here are invented for the test.
     texts = ["card 4111 1111 1111 1111, born 1984-02-29, ip 10.2.3.4", "4111-1111-1111-1111 and 29/02/1984", None, "",
