@@ -26,6 +26,11 @@ from innkeep.llm.rolling import scramble, span_hashes, text_bytes
 _PLACE = np.uint64(2**24 - 1)
 
 
+def block_places(hashes: np.ndarray, starts: np.ndarray, reach: int) -> np.ndarray:
+    """Where the block stands that names the window at each of ``starts``."""
+    return starts + np.argmin((hashes & ~_PLACE)[starts[:, None] + np.arange(reach)], axis=1)
+
+
 def runs(sums: np.ndarray, window: int, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """First window, window count, block hash and span hash of each run."""
     block = window - reach + 1
@@ -92,12 +97,25 @@ def with_row_key(docs: DataFrame) -> DataFrame:
     return docs.select(row_key().alias("row"), "doc_id", "text")
 
 
-def repeated_windows(docs: DataFrame, sums_of: Callable, window: int, reach: int, earlier: bool) -> DataFrame:
+def _repeats_at_borders(texts: DataFrame, sums_of: Callable, window: int, earlier: bool) -> DataFrame:
+    """Compare the windows of open runs one by one."""
+    windows = texts.mapInArrow(
+        _list_windows(sums_of, window), "hash bigint, row bigint, start int, copies bigint, doc_id bigint")
+    alike = Window.partitionBy("hash")
+    again = (F.min("doc_id").over(alike) < F.coalesce("doc_id", F.lit(2**63 - 1)) if earlier
+             else F.sum("copies").over(alike) > 1)
+    return windows.withColumn("again", again).where("again").select("row", "start", F.lit(1).alias("windows"))
+
+
+def repeated_windows(docs: DataFrame, sums_of: Callable, window: int, reach: int, earlier: bool,
+                     borders: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Windows that occur elsewhere, as ``row`` and its ``repeats``.
 
     ``docs`` comes from ``with_row_key``.  ``sums_of`` turns the bytes of a text
     into prefix sums over its units.  With ``earlier`` a window counts only if a
     document with a smaller id holds it; otherwise any other place will do.
+    ``borders`` may compare the windows of open runs in another way: it gets ``row``,
+    ``text`` and ``parts`` and returns ``row``, ``start`` and ``windows`` of the repeats.
     ``repeats`` lists first windows and numbers of windows; rows without any are
     absent.
     """
@@ -118,13 +136,9 @@ def repeated_windows(docs: DataFrame, sums_of: Callable, window: int, reach: int
                                (F.col("mixed") & (~settled | (F.col("nth") == 1))).alias("open")).where("settled or open"))
     parts = found.where("open").groupBy("row").agg(
         F.collect_list(F.struct("start", "windows", "copies", "doc_id")).alias("parts"))
-    windows = docs.join(saved(parts), "row").select("row", "text", "parts").mapInArrow(
-        _list_windows(sums_of, window), "hash bigint, row bigint, start int, copies bigint, doc_id bigint")
-    alike = Window.partitionBy("hash")
-    again = (F.min("doc_id").over(alike) < F.coalesce("doc_id", F.lit(2**63 - 1)) if earlier
-             else F.sum("copies").over(alike) > 1)
-    borders = windows.withColumn("again", again).where("again").select("row", "start", F.lit(1).alias("windows"))
-    return (found.where("settled").select("row", "start", "windows").union(borders)
+    texts = docs.join(saved(parts), "row").select("row", "text", "parts")
+    again = borders(texts) if borders else _repeats_at_borders(texts, sums_of, window, earlier)
+    return (found.where("settled").select("row", "start", "windows").union(again)
             .groupBy("row").agg(F.collect_set(F.struct("start", "windows")).alias("repeats")))
 
 

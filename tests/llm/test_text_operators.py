@@ -94,6 +94,25 @@ def test_repeated_bytes(docs, rows):
     assert got(substring_dedup.remove_repeated_bytes(docs)) == want
 
 
+def test_repeats_of_every_length_and_alignment(spark):
+    choose = random.Random(5)
+    shared = ["".join(choose.choices("abcd ", k=2_000)) for _ in range(3)]
+    texts = []
+    for _ in range(150):
+        parts = []
+        for _ in range(choose.randrange(4)):
+            passage, start = choose.choice(shared), choose.randrange(1_500)
+            parts += ["".join(choose.choices("abcd ", k=choose.randrange(60))), passage[start:start + choose.randrange(390, 900)]]
+        texts.append("".join(parts))
+    starts = Counter(t[i:i + 400] for t in texts for i in range(len(t) - 399))
+    want = {}
+    for n, t in enumerate(texts):
+        gone = {k for i in range(len(t) - 399) if starts[t[i:i + 400]] > 1 for k in range(i, i + 400)}
+        want[n] = hashlib.sha256("".join(c for k, c in enumerate(t) if k not in gone).encode()).hexdigest()
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r.doc_id: r.kept_sha256 for r in substring_dedup.remove_repeated_bytes(docs).collect()} == want
+
+
 def test_earlier_passages(docs, rows):
     texts = [[w.encode() for w in WORD.findall(r[1] or "")] for r in rows]
     ids = [float("inf") if r[0] is None else r[0] for r in rows]
