@@ -56,14 +56,16 @@ def window_start_micros(ts: str, width_us: int, offset_us: int = 0):
 
 def multi_grain_sales(sales: DataFrame, grains: Sequence[str] = ("hour", "day", "week"),
                       keys: Sequence[str] = ("roomType",), ts: str = "timestamp",
-                      price: str = "roomPrice", out: str = "total_sales") -> DataFrame:
+                      price: str = "roomPrice", out: str = "total_sales", count: str | None = None) -> DataFrame:
     """Revenue per window of every grain in one pass over the sales.
 
     Each sale becomes one row per grain (window bounds by integer arithmetic,
     the same epoch alignment as ``window``), and one two-phase aggregation
     sums them all: the input is read and decoded once, however many grains.
-    Returns ``grain, window_start, window_end, *keys, total_sales``.
+    Returns ``grain, window_start, window_end, *keys, total_sales``, and the number
+    of sales in a column named by ``count``.
     """
+    counted = [F.count("*").alias(count)] if count else []
     per_grain = F.array(*[
         F.struct(F.lit(g).alias("grain"), window_start_micros(ts, GRAIN_MICROS[g]).alias("start_us"),
                  F.lit(GRAIN_MICROS[g]).alias("width_us"))
@@ -71,6 +73,7 @@ def multi_grain_sales(sales: DataFrame, grains: Sequence[str] = ("hour", "day",
     rows = (sales.where(F.col(ts).isNotNull())
             .select(*keys, F.col(price), F.inline(per_grain)))
     agg = rows.groupBy("grain", "start_us", "width_us", *keys).agg(
-        F.sum(F.col(price).cast("bigint")).alias(out))
+        F.sum(F.col(price).cast("bigint")).alias(out), *counted)
     return agg.select("grain", F.timestamp_micros("start_us").alias("window_start"),
-                      F.timestamp_micros(F.col("start_us") + F.col("width_us")).alias("window_end"), *keys, out)
+                      F.timestamp_micros(F.col("start_us") + F.col("width_us")).alias("window_end"), *keys, out,
+                      *([count] if count else []))

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 
 def job_registry() -> dict:
-    from innkeep.plans import (arrival, catalog, commerce, loyalty, members, producer, records, recovery, revenue,
+    from innkeep.plans import (arrival, catalog, commerce, live, loyalty, members, producer, records, recovery, revenue,
                                services, streams, topic_audit, trends, warehouse)
 
     modules = (revenue, records, catalog, members, topic_audit, producer, trends, arrival, streams, services, commerce,
-               warehouse, loyalty, recovery)
+               warehouse, loyalty, recovery, live)
     jobs = {}
     for module in modules:
         for name in getattr(module, "JOBS", ()):
