@@ -18,7 +18,7 @@ import hashlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import duckdb
 import numpy as np
@@ -42,7 +42,7 @@ PIECES_AT_ONCE = 25_000
 LONG_PIECE = 256
 STRIDE = 64
 #: Sum of squared piece lengths in one query, which bounds its token rows.
-SQUARES_AT_ONCE = 4_000_000
+SQUARES_AT_ONCE = 8_000_000
 
 _STEPS = """
 WITH RECURSIVE steps AS (
@@ -203,28 +203,24 @@ class Codec:
         self.db.register("tokens", tokens)
         return [bytes.fromhex(x) for x in self.db.sql(DECODE_SQL).to_arrow_table()["bytes"].to_pylist()]
 
-    def ids(self, pieces: list[bytes], sql: str = ENCODE_SQL) -> list[np.ndarray]:
-        """Ids of each piece, in queries of bounded size."""
-        found = []
+    def encoded(self, pieces: list[bytes]) -> Iterator[tuple[list[bytes], pa.Table]]:
+        """Pieces and their token rows, in queries of bounded size."""
         loads = np.cumsum([len(p) ** 2 for p in pieces]) // SQUARES_AT_ONCE
         for first, end in pairwise([*np.flatnonzero(np.diff(loads, prepend=-1)).tolist(), len(pieces)]):
-            tokens = self.tokens(pieces[first:end], sql)
-            sizes = np.bincount(tokens["piece"].to_numpy(), minlength=end - first)
-            found += np.split(tokens["id"].to_numpy(), np.cumsum(sizes)[:-1])
-        return found
+            for at in range(first, end, PIECES_AT_ONCE):
+                chosen = pieces[at:min(at + PIECES_AT_ONCE, end)]
+                yield chosen, self.tokens(chosen, ENCODE_SQL)
 
-    def long_ids(self, piece: bytes) -> np.ndarray:
-        """Ids of a long piece, put together from those of overlapping windows.
+    def long_ids(self, piece: bytes, windows: list[np.ndarray]) -> np.ndarray:
+        """Ids of a long piece, put together from those of its overlapping ``windows``.
 
         Merges apply the least rank first, so tokens are the encoding of their bytes
         if every two neighbours are.  Two windows may thus be joined at any token that
         both hold.  Where they hold none in common, the text from an earlier token on
         is encoded anew, from further and further back.
         """
-        starts = range(0, max(len(piece) - STRIDE, 1), STRIDE)
-        windows = self.ids([piece[s:s + 2 * STRIDE] for s in starts])
         places, ids, done = [], [], 0
-        for start, window in zip(starts, windows):
+        for start, window in zip(range(0, len(piece), STRIDE), windows):
             if start + 2 * STRIDE <= done:
                 continue
             back = 2 * STRIDE
@@ -232,7 +228,7 @@ class Codec:
             while not self.join(places, ids, start, window):
                 start = places[max(bisect_right(places, done - 2 * back) - 1, 0)]
                 done = max(done, min(start + 16 * back, len(piece)))
-                window = self.ids([piece[start:done]], ENCODE_LONG_SQL)[0]
+                window = self.tokens([piece[start:done]], ENCODE_LONG_SQL)["id"].to_numpy()
                 back *= 2
         return np.array(ids, dtype=np.int32)
 
@@ -254,20 +250,23 @@ class Codec:
 
     def learn(self, pieces: list[bytes]) -> None:
         """Encode distinct pieces, then decode their ids."""
-        short = [p for p in pieces if len(p) <= LONG_PIECE]
-        long = [p for p in pieces if len(p) > LONG_PIECE]
-        for first in range(0, len(short), PIECES_AT_ONCE):
-            self.remember(short[first:first + PIECES_AT_ONCE], self.ids(short[first:first + PIECES_AT_ONCE]))
-        for piece in long:
-            self.remember([piece], [self.long_ids(piece)])
-
-    def remember(self, pieces: list[bytes], ids: list[np.ndarray]) -> None:
-        joined = np.concatenate(ids)
-        tokens = pa.table({"piece": np.repeat(np.arange(len(ids), dtype=np.int32), [len(x) for x in ids]),
-                           "place": np.arange(len(joined)), "id": joined})
-        for piece, coded, back in zip(pieces, ids, self.decode(tokens)):
-            coded = coded.astype("<u4").tobytes()
-            self.recent[piece] = coded if back == piece else (coded, back)
+        for chosen, tokens in self.encoded([p for p in pieces if len(p) <= LONG_PIECE]):
+            self.remember(chosen, tokens)
+        windows = {p: [p[s:s + 2 * STRIDE] for s in range(0, len(p) - STRIDE, STRIDE)] for p in pieces if len(p) > LONG_PIECE}
+        ids = {}
+        for chosen, tokens in self.encoded(list(set(chain.from_iterable(windows.values())))):
+            sizes = np.bincount(tokens["piece"].to_numpy())
+            ids.update(zip(chosen, np.split(tokens["id"].to_numpy(), np.cumsum(sizes)[:-1])))
+        for piece, own in windows.items():
+            joined = self.long_ids(piece, [ids[window] for window in own])
+            self.remember([piece], pa.table({"piece": np.zeros(len(joined), dtype=np.int32), "place": np.arange(len(joined)), "id": joined}))
+
+    def remember(self, pieces: list[bytes], tokens: pa.Table) -> None:
+        """Keep the ids of pieces and, where they differ from the piece, the decoded bytes."""
+        ids = tokens["id"].to_numpy().astype("<u4").tobytes()
+        ends = (4 * np.cumsum(np.bincount(tokens["piece"].to_numpy(), minlength=len(pieces)))).tolist()
+        for piece, start, end, back in zip(pieces, [0, *ends], ends, self.decode(tokens)):
+            self.recent[piece] = ids[start:end] if back == piece else (ids[start:end], back)
 
     def known(self, pieces: list[bytes]) -> list[tuple[bytes, bytes]]:
         """Ids and decoded bytes of distinct pieces."""
