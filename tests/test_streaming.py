@@ -120,6 +120,25 @@ def test_dedup_across_batches_and_expiry(spark):
                    ("B", dt.datetime(2024, 1, 1, 10, 5)), ("B", dt.datetime(2024, 1, 1, 13, 0))]
 
 
+def test_dedup_state_grows_with_groups_not_values(spark, tmp_path):
+    """Every value is remembered, yet Spark keeps a state row (and makes a Python call) per group only."""
+    topic, n = TopicSpec.files(f"{tmp_path}/topic"), 3000
+    state_rows = []
+    for batch, minute in enumerate((0, 40, 61)):
+        (spark.range(n).select(
+            F.lit("t").alias("topic"), F.lit(0).alias("partition"), (F.col("id") + batch * n).alias("offset"),
+            F.lit(dt.datetime(2024, 1, 1, 10 + minute // 60, minute % 60)).alias("timestamp"),
+            F.lit(0).alias("timestampType"), F.lit(None).cast("binary").alias("key"),
+            F.col("id").cast("string").cast("binary").alias("value")).coalesce(1).write.mode("append").parquet(topic.path))
+        query = (stateful.dedup_values(topic_source(spark, topic)).writeStream.format("parquet")
+                 .option("checkpointLocation", f"{tmp_path}/ck").trigger(availableNow=True).start(f"{tmp_path}/out"))
+        await_all([query])
+        state_rows += [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+    kept = spark.read.parquet(f"{tmp_path}/out").groupBy("timestamp").agg(F.count_distinct("value").alias("n"), F.count("*").alias("rows"))
+    assert sorted((r.timestamp.hour, r.timestamp.minute, r.n, r.rows) for r in kept.collect()) == [(10, 0, n, n), (11, 1, n, n)]
+    assert 0 < max(state_rows) < n / 2
+
+
 def test_upsert_table_holds_one_row_per_key(spark, tmp_path):
     table = KeyedUpsertTable(f"{tmp_path}/t", ["member_key"], buckets=3)
     schema = "member_key string, sales bigint, spend bigint"
