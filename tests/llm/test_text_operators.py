@@ -12,7 +12,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from innkeep.llm import byte_bpe, jaccard_join, language_id, line_rules, passage_dedup, pseudonyms, source_mix, substring_dedup, toxicity
+from innkeep.llm import byte_bpe, jaccard_join, language_id, line_rules, passage_dedup, pseudonyms, queries, source_mix, substring_dedup, toxicity
 from innkeep.llm.components import components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -94,6 +94,18 @@ def test_repeated_bytes(docs, rows):
     assert got(substring_dedup.remove_repeated_bytes(docs)) == want
 
 
+def test_cut_texts_and_spans(spark, tmp_path):
+    passage = "é" + "".join(random.Random(6).choices("abcd ", k=500))
+    # Made up: the characters before the passage share only their last byte, so the cut splits them.
+    texts = [f"first ĩ{passage} end", f"second é{passage}", "é alone", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.documents_without_repeated_bytes(spark, str(tmp_path)).collect()
+    assert {r.doc_id: (r.text, [tuple(x) for x in r.removed]) for r in found} == {
+        0: ("first \ufffd end", [(7, 503)]), 1: ("second \ufffd", [(8, 503)]), 2: ("é alone", []), 3: ("", [])}
+    cut = substring_dedup.cut_repeated_bytes(spark.read.parquet(f"{tmp_path}/documents.parquet")).collect()
+    assert {r.doc_id: hashlib.sha256(r.kept).hexdigest() for r in cut} == {r.doc_id: r.kept_sha256 for r in found}
+
+
 def test_repeats_of_every_length_and_alignment(spark):
     choose = random.Random(5)
     shared = ["".join(choose.choices("abcd ", k=2_000)) for _ in range(3)]
